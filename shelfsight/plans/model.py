@@ -33,14 +33,16 @@ from shelfsight.schema import DEFAULT_THRESHOLD, FEATURES
 MAX_ROUNDS = 1000
 PATIENCE = 50
 CURVE_EVERY = 50
-FIRST_BUDGET = 2 * PATIENCE
+# Round budgets of successive fits: each larger fit extends the previous one.
+BUDGET_GROWTH = 3
+FIRST_BUDGET = 3 * PATIENCE
 
 # Tree settings.  Learning rate, round budget, objective and seed are fixed by
 # the job; depth 6 bounds a tree at 64 leaves, 20 rows per leaf at least, and
 # each split samples 80% of the features.
 GBT_PARAMS = dict(lossType="logistic", stepSize=0.05, maxDepth=6, maxBins=64,
                   minInstancesPerNode=20, featureSubsetStrategy="0.8", subsamplingRate=1.0,
-                  seed=42, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
+                  seed=42, checkpointInterval=10)
 
 
 def make_pipeline(features=FEATURES, rounds: int = MAX_ROUNDS, leaf_col: str | None = None,
@@ -125,24 +127,29 @@ def leaf_values(spark: SparkSession, gbt: GBTClassificationModel, path: str) ->
 
 def round_margins(model: PipelineModel, values: DataFrame, df: DataFrame, id_cols: list[str],
                   rounds: list[int] | None = None) -> DataFrame:
-    """(ids..., label, round, margin) for every prefix ensemble of the model.
+    """(ids..., label, round, margin) for every prefix ensemble, or only ``rounds``.
 
-    With ``rounds``, only those prefix sizes are kept.  The per-row running sum
-    is a window partitioned by the row ids; each partition holds one row's
-    trees, so it is bounded by the round count.
+    Rows are hash-partitioned by their ids before scoring, so the per-tree rows
+    that ``posexplode`` emits stay in their task: the running sum over trees
+    (all rounds) needs only a local sort, and the sums at listed rounds are a
+    hash aggregate, with no shuffle of the exploded rows.  The leaf-value table
+    is bounded by rounds x leaves and is broadcast.
     """
-    scored = model.transform(df.select(*id_cols, "label", *model_features(model)))
+    rows = df.select(*id_cols, "label", *model_features(model)).repartition(*id_cols)
+    scored = model.transform(rows)
     leaf_col = gbt_stage(model).getLeafCol()
     exploded = scored.select(*id_cols, "label",
                              F.posexplode(vector_to_array(F.col(leaf_col))).alias("tree", "leaf"))
     exploded = exploded.withColumn("leaf", F.col("leaf").cast("int"))
     with_values = exploded.join(F.broadcast(values), ["tree", "leaf"])
-    w = Window.partitionBy(*id_cols).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    margins = with_values.select(*id_cols, "label", (F.col("tree") + 1).alias("round"),
-                                 F.sum("value").over(w).alias("margin"))
-    if rounds is not None:
-        margins = margins.where(F.col("round").isin(rounds))
-    return margins
+    if rounds is None:
+        w = Window.partitionBy(*id_cols).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
+        return with_values.select(*id_cols, "label", (F.col("tree") + 1).alias("round"),
+                                  F.sum("value").over(w).alias("margin"))
+    sums = with_values.groupBy(*id_cols, "label").agg(*[
+        F.sum(F.when(F.col("tree") < r, F.col("value")).otherwise(0.0)).alias(f"m{r}") for r in rounds])
+    pairs = F.array(*[F.struct(F.lit(r).alias("round"), F.col(f"m{r}").alias("margin")) for r in rounds])
+    return sums.select(*id_cols, "label", F.inline(pairs))
 
 
 def auc_by_round(margins: DataFrame) -> DataFrame:
@@ -187,7 +194,7 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
                               **overrides) -> TrainingRun:
     """Fit on ``train`` only; ``valid`` picks the round count and is never fitted.
 
-    Round budgets grow by doubling until the stopping rule fires inside one,
+    Round budgets grow (150, 450, 1,000) until the stopping rule fires inside one,
     then the kept model is refitted with the best round count.  ``curve``
     holds the training and validation AUC at every ``curve_every`` rounds.
     """
@@ -202,7 +209,7 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
         if stopped is not None or budget >= max_rounds:
             rounds_trained = stopped if stopped is not None else budget
             break
-        budget = min(2 * budget, max_rounds)
+        budget = min(BUDGET_GROWTH * budget, max_rounds)
     listed = list(range(curve_every, rounds_trained + 1, curve_every))
     train_curve = auc_by_round(round_margins(model, values, train, id_cols, listed)) \
         .withColumnRenamed("auc", "train_auc")
