@@ -7,7 +7,7 @@ Rows dated on or before it train; the rest validate; a date is never split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.schema import DATE_COL, TRAIN_FRACTION
@@ -21,16 +21,30 @@ def date_cutoff(panel: DataFrame, date_col: str = DATE_COL,
                 fraction: float = TRAIN_FRACTION) -> DataFrame:
     """One row: ``cutoff`` (TIMESTAMP_NTZ, to the microsecond) and ``rows``.
 
-    ``percentile`` is exact and interpolates at position ``fraction * (n - 1)``;
-    its buffer holds one count per distinct day, so it stays small however many
-    rows there are, and it combines map-side.
+    Rows sorted by date are numbered from 0; with ``h = fraction * (n - 1)`` and
+    ``k = floor(h)`` the cutoff is ``d_k + (h - k) * (d_(k+1) - d_k)``.  The
+    position is decimal arithmetic and the offset whole microseconds, so no
+    floating-point rounding enters.  Rows are first counted per day (a map-side
+    partial aggregate); the running counts then run over that table, which is
+    bounded by the calendar, not by the row count.
     """
-    days = F.percentile(F.unix_date(F.col(date_col)), F.lit(fraction))
-    agg = panel.agg(days.alias("_days"), F.count(F.lit(1)).alias("rows"))
-    whole = F.floor(F.col("_days"))
-    micros = F.round((F.col("_days") - whole) * F.lit(MICROS_PER_DAY)).cast("bigint")
-    base = F.date_from_unix_date(whole.cast("int")).cast("timestamp_ntz")
-    return agg.select(F.timestamp_add("MICROSECOND", micros, base).alias("cutoff"), "rows")
+    per_day = panel.groupBy(date_col).agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_day.select(date_col, F.sum("n").over(upto).alias("through"),
+                         F.sum("n").over(Window.partitionBy()).alias("rows"))
+    share = F.lit(repr(float(fraction))).cast("decimal(12,10)")
+    h = share * (F.col("rows") - 1).cast("decimal(20,0)")
+    with_pos = cum.withColumn("_k", F.floor(h).cast("bigint")).withColumn("_frac", h - F.floor(h))
+    agg = with_pos.agg(
+        F.min(F.when(F.col("through") > F.col("_k"), F.col(date_col))).alias("_dk"),
+        F.min(F.when(F.col("through") > F.col("_k") + 1, F.col(date_col))).alias("_dk1"),
+        F.first("_frac").alias("_frac"), F.first("rows").alias("rows"))
+    upper = F.coalesce(F.col("_dk1"), F.col("_dk"))
+    micros = (F.col("_frac") * F.datediff(upper, F.col("_dk")).cast("decimal(10,0)")
+              * F.lit(MICROS_PER_DAY).cast("decimal(12,0)"))
+    base = F.col("_dk").cast("timestamp_ntz")
+    return agg.select(F.timestamp_add("MICROSECOND", F.round(micros).cast("bigint"), base).alias("cutoff"),
+                      F.col("rows").cast("bigint").alias("rows"))
 
 
 def approx_date_cutoff(panel: DataFrame, date_col: str = DATE_COL,

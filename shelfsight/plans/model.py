@@ -34,13 +34,15 @@ MAX_ROUNDS = 1000
 PATIENCE = 50
 CURVE_EVERY = 50
 # Round budgets of successive fits: each larger fit extends the previous one.
+# The default fits the whole budget at once, since fits cannot resume.
 BUDGET_GROWTH = 3
-FIRST_BUDGET = 3 * PATIENCE
+FIRST_BUDGET = MAX_ROUNDS
 
 # Tree settings.  Learning rate, round budget, objective and seed are fixed by
-# the job; depth 6 bounds a tree at 64 leaves, 20 rows per leaf at least, and
-# each split samples 80% of the features.
-GBT_PARAMS = dict(lossType="logistic", stepSize=0.05, maxDepth=6, maxBins=64,
+# the job; depth 5 bounds a tree at 32 leaves, 20 rows per leaf at least, each
+# split samples 80% of the features, and features are cut into 32 bins.  Every
+# tree level is one pass over the cached training data, so depth sets the cost.
+GBT_PARAMS = dict(lossType="logistic", stepSize=0.05, maxDepth=5, maxBins=32,
                   minInstancesPerNode=20, featureSubsetStrategy="0.8", subsamplingRate=1.0,
                   seed=42, checkpointInterval=10)
 
@@ -188,14 +190,17 @@ class TrainingRun:
 
 
 def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: DataFrame,
-                              work_dir: str, features=FEATURES, id_cols=("store_id", "item_id", "date"),
+                              work_dir: str, curve_path: str, features=FEATURES,
+                              id_cols=("store_id", "item_id", "date"),
                               max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
                               first_budget: int = FIRST_BUDGET, curve_every: int = CURVE_EVERY,
                               **overrides) -> TrainingRun:
     """Fit on ``train`` only; ``valid`` picks the round count and is never fitted.
 
-    Round budgets grow (150, 450, 1,000) until the stopping rule fires inside one,
-    then the kept model is refitted with the best round count.  ``curve``
+    The first fit uses ``first_budget`` rounds (the whole budget by default);
+    smaller first budgets grow threefold until the stopping rule fires inside
+    one.  The kept model is then refitted with the best round count, which
+    reproduces that prefix exactly.  ``curve`` (written to ``curve_path``)
     holds the training and validation AUC at every ``curve_every`` rounds.
     """
     features, id_cols = list(features), list(id_cols)
@@ -215,8 +220,8 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
         .withColumnRenamed("auc", "train_auc")
     curve = (train_curve.join(valid_curve.withColumnRenamed("auc", "valid_auc"), "round")
              .select(F.col("round").cast("int"), "train_auc", "valid_auc"))
-    curve.write.mode("overwrite").parquet(f"{work_dir}/training_curve")
-    curve = spark.read.parquet(f"{work_dir}/training_curve")
+    curve.write.mode("overwrite").parquet(curve_path)
+    curve = spark.read.parquet(curve_path)
     kept = model if best_round == budget else \
         make_pipeline(features, best_round, **overrides).fit(train)
     return TrainingRun(kept, features, rounds_trained, best_round, best_auc, curve)

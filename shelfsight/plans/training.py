@@ -52,8 +52,8 @@ def train_stockout_model(spark: SparkSession, raw_panel: DataFrame, out_dir: str
     split = with_split(table)
     train = split.where(F.col("split") == "train").drop("split")
     valid = split.where(F.col("split") == "valid").drop("split")
-    run = M.train_with_early_stopping(spark, train, valid, f"{out_dir}/work", features, ID_COLS,
-                                      **overrides)
+    run = M.train_with_early_stopping(spark, train, valid, f"{out_dir}/work", p["training_curve"],
+                                      features, ID_COLS, **overrides)
     M.save_model(spark, run.model, p["stockout_model"], run.features)
     spark.createDataFrame([(run.rounds_trained, run.best_round, float(run.best_valid_auc))],
                           "rounds_trained int, best_round int, best_valid_auc double") \
