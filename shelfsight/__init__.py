@@ -8,4 +8,4 @@ reports and batch or streaming scores.  Every step is a plain
 functions and MLlib, so Catalyst plans and distributes the work.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.2.0"

@@ -204,10 +204,6 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
     holds the training and validation AUC at every ``curve_every`` rounds.
     """
     features, id_cols = list(features), list(id_cols)
-    parallelism = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        # Every tree level is a pass over the training rows; spread them over all cores.
-        train = train.repartition(parallelism)
     budget = min(first_budget, max_rounds)
     while True:
         model = make_pipeline(features, budget, leaf_col="leaf", **overrides).fit(train)
