@@ -15,7 +15,7 @@ from shelfsight.llm.wordtokens import word_tokens
 
 SEQUENCE_TOKENS = 2_048
 # Pieces that one task packs together.
-PARTITION_PIECES = 20_000
+PARTITION_PIECES = 100_000
 # Times that partitions with gaps exchange their documents.
 EXCHANGES = 4
 
@@ -42,13 +42,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A lower bound on the bins for ``lengths``, by dual feasible functions.
+def fewest_bins(count: np.ndarray) -> int:
+    """A lower bound on the bins for ``count[n]`` pieces of each length n, by dual
+    feasible functions.  The capacity is the last length.
 
     For each threshold t, pieces longer than capacity - t count as full bins
     and those shorter than t as nothing; no packing can beat the sum.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
+    capacity = len(count) - 1
     weight = np.cumsum(count * np.arange(capacity + 1))
     number = np.cumsum(count)
     t = np.arange(capacity // 2 + 1)
@@ -86,7 +87,7 @@ def _pack(pieces: DataFrame, capacity: int, turn: int, n: int) -> DataFrame:
         lengths = group["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, capacity)
         fill = np.bincount(bins, weights=lengths).astype("int64")
-        gap = len(fill) - fewest_bins(lengths, capacity)
+        gap = len(fill) - fewest_bins(np.bincount(lengths, minlength=capacity + 1))
         part = int(group["part"].iloc[0])
         return group.drop(columns="part").assign(
             sequence_id=(turn << 56) + (part << 28) + bins, offset=offsets, fill=fill[bins], gap=gap)
@@ -104,14 +105,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     Each partition is packed by best-fit decreasing and its number of sequences
     compared with a lower bound.  Where they agree, no packing of these pieces
     is better.  The other partitions keep their full sequences and exchange the
-    rest, dealt anew and packed again, as long as that saves sequences.  Stored
-    tables carry each step, so a lost executor costs no earlier step.
+    rest, dealt anew and packed again.  Once no partition has a gap, all take
+    part.  This ends when all pieces together meet their bound or an exchange
+    saves nothing.  Stored tables carry each step, so a lost executor costs no
+    earlier step.
     """
     added = ("sequence_id", "offset", "fill", "gap")
-    done = save(_pack(pieces, capacity, 0, pieces.count()), "packing")
-    settled = None
+    count = np.zeros(capacity + 1, np.int64)
+    for length, n in pieces.groupBy("length").count().collect():  # a row for each length at most
+        count[length] = n
+    done, settled, sequences = save(_pack(pieces, capacity, 0, int(count.sum())), "packing"), None, 0
     for turn in range(1, EXCHANGES + 1):
-        firm = (F.col("gap") == 0) | (F.col("fill") == capacity)
+        now, gap = done.agg(F.count_distinct("sequence_id"), F.coalesce(F.max("gap"), F.lit(0))).first()
+        if sequences + now <= fewest_bins(count):
+            break
+        firm = (F.col("fill") == capacity) | ((F.col("gap") == 0) if gap else F.lit(False))
         loose = done.where(~firm)
         n, before = loose.agg(F.count(F.lit(1)), F.count_distinct("sequence_id")).first()
         if not n:
@@ -121,6 +129,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             break
         firm_rows = done.where(firm)
         settled = firm_rows if settled is None else settled.unionByName(firm_rows)
+        sequences += now - before
         done = again
     packed = done if settled is None else settled.unionByName(done)
     return packed.drop("fill", "gap")
