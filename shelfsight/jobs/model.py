@@ -1,8 +1,8 @@
 """Jobs of the stock-out model: training, evaluation, scoring and persistence checks.
 
-Training runs once per input folder; later jobs load the saved model, so
-scoring never refits.  ``train_stockout_model`` retrains only when no complete
-run exists yet (``retrain=True`` forces it).
+``train_stockout_model`` trains once for each content of the panel and returns
+the stored metrics after that (``retrain=True`` forces a new fit).  The other
+jobs load the model of the present panel and fail when there is none.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ from shelfsight.plans import training as T
 from shelfsight.plans.features import build_feature_table
 from shelfsight.plans.scoring import RESPONSE_COLUMNS, score_requests, score_rows
 from shelfsight.schema import FEATURES
+from shelfsight.session import content_tag
 from shelfsight.sources.tables import read_panel, read_requests
 from shelfsight.streaming.scoring import start_request_stream
 
 
 def training_paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    return T.paths(out_dir(spark, tables_dir, "training"))
+    return T.paths(training_dir(spark, tables_dir))
+
+
+def training_dir(spark: SparkSession, tables_dir: str) -> str:
+    tag = content_tag(spark, f"{tables_dir.rstrip('/')}/stock_daily.parquet")
+    return out_dir(spark, tables_dir, f"training-{tag}")
 
 
 def train_stockout_model(spark: SparkSession, tables_dir: str, retrain: bool = False) -> DataFrame:
@@ -31,18 +37,18 @@ def train_stockout_model(spark: SparkSession, tables_dir: str, retrain: bool = F
     p = training_paths(spark, tables_dir)
     if retrain or not table_exists(spark, p["metrics"]):
         return T.train_stockout_model(spark, read_panel(spark, tables_dir),
-                                      out_dir(spark, tables_dir, "training"))
+                                      training_dir(spark, tables_dir))
     return spark.read.parquet(p["metrics"])
 
 
 def saved_model(spark: SparkSession, tables_dir: str):
-    """The saved model and feature list, training first when none exists."""
-    train_stockout_model(spark, tables_dir)
+    """The saved model and feature list; a missing model is an error."""
     return M.load_model(spark, training_paths(spark, tables_dir)["stockout_model"])
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_feature_table(read_panel(spark, tables_dir))
+    """The feature table that training stored for the present panel."""
+    return spark.read.parquet(training_paths(spark, tables_dir)["feature_table"])
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +63,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation rows scored by the classifier fitted on the training rows."""
+    train_stockout_model(spark, tables_dir)
     model, _ = saved_model(spark, tables_dir)
     table = T.with_split(_feature_table(spark, tables_dir))
     valid = table.where(F.col("split") == "valid")
@@ -66,13 +73,13 @@ def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounds trained, best round and best validation AUC of the training run."""
-    saved_model(spark, tables_dir)
+    train_stockout_model(spark, tables_dir)
     return spark.read.parquet(training_paths(spark, tables_dir)["early_stopping"])
 
 
 def training_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and validation AUC every 50 rounds of the training run."""
-    saved_model(spark, tables_dir)
+    train_stockout_model(spark, tables_dir)
     return spark.read.parquet(training_paths(spark, tables_dir)["training_curve"])
 
 
@@ -94,10 +101,11 @@ def score_latest_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
     """Fit, save, reload and rescore; the largest score difference must be 0."""
-    table = T.with_split(_feature_table(spark, tables_dir))
+    features = build_feature_table(read_panel(spark, tables_dir))
+    table = T.with_split(write_table(spark, features, out_dir(spark, tables_dir, "roundtrip_features")))
     path = out_dir(spark, tables_dir, "roundtrip_model")
     train = table.where(F.col("split") == "train")
-    model = M.make_pipeline(FEATURES, rounds).fit(train)
+    model = M.make_pipeline(FEATURES, rounds).fit(M.fit_sample(train, ROW_KEY))
     M.save_model(spark, model, path)
     reloaded, features = M.load_model(spark, path)
     valid = table.where(F.col("split") == "valid").select(*ROW_KEY, *features)
@@ -121,8 +129,10 @@ def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request table scored as a stream into a checkpointed Parquet sink."""
     model, _ = saved_model(spark, tables_dir)
-    sink = out_dir(spark, tables_dir, "responses_stream")
+    # Another panel gives another model, whose responses need a sink of their own.
+    tag = content_tag(spark, *[f"{tables_dir.rstrip('/')}/{t}.parquet" for t in ("stock_daily", "score_requests")])
+    sink = out_dir(spark, tables_dir, f"responses_stream-{tag}")
     query = start_request_stream(spark, f"{tables_dir.rstrip('/')}/score_requests.parquet", model,
-                                 sink, out_dir(spark, tables_dir, "responses_stream_checkpoint"))
+                                 sink, f"{sink}-checkpoint")
     query.awaitTermination()
     return spark.read.parquet(sink).select(*RESPONSE_COLUMNS)

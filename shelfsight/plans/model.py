@@ -10,16 +10,19 @@ round so far (or at 1,000), and the kept model has the best round's trees.
 Per-round scores come from the trees themselves.  The model's ``leafCol``
 gives each row's leaf in every tree; joined with the leaf values of the
 saved model (a table bounded by rounds x leaves, so broadcast-safe) and
-summed over trees in order, they give every prefix ensemble's margin.  MLlib
-has no warm start, but tree ``m`` depends only on the seed and the first
-``m - 1`` trees, so a model fitted for more rounds extends a shorter one and
-refitting with the best round count reproduces the kept prefix exactly.
+summed over trees in order, they give every prefix ensemble's margin.  The
+kept model is the fitted one cut after its best round.
+
+A tree costs a few Spark jobs however few rows it sees, and the more rows it
+sees, the more trees pass before the rule fires.  ``FIT_ROWS`` bounds the rows
+that trees are fitted on; every validation row takes part in choosing the round.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -33,10 +36,12 @@ from shelfsight.schema import DEFAULT_THRESHOLD, FEATURES
 MAX_ROUNDS = 1000
 PATIENCE = 50
 CURVE_EVERY = 50
-# Round budgets of successive fits: each larger fit extends the previous one.
-# The default fits the whole budget at once, since fits cannot resume.
+# Round budgets of successive fits: a fit cannot resume, so a budget inside which
+# the stopping rule does not fire is followed by a larger one.
 BUDGET_GROWTH = 3
-FIRST_BUDGET = MAX_ROUNDS
+FIRST_BUDGET = 150
+# Training rows that trees are fitted on, drawn by a hash of the row's key.
+FIT_ROWS = 1_500
 
 # Tree settings.  Learning rate, round budget, objective and seed are fixed by
 # the job; depth 5 bounds a tree at 32 leaves, 20 rows per leaf at least, each
@@ -73,6 +78,29 @@ def probability(model: PipelineModel, df: DataFrame, out_col: str = "probability
     return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias(out_col))
 
 
+def fit_sample(train: DataFrame, id_cols: list[str], rows: int = FIT_ROWS) -> DataFrame:
+    """The ``rows`` training rows with the smallest key hashes, in one partition.
+
+    The same bound holds at every scale; with fewer rows all of them are used.
+    """
+    return train.orderBy(F.xxhash64(*id_cols), *id_cols).limit(rows).coalesce(1)
+
+
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model as it stood after ``rounds`` boosting rounds."""
+    fitted = gbt_stage(model)._java_obj
+    gateway = SparkContext._active_spark_context._gateway
+    classes = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(classes.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    all_trees, all_weights = fitted.trees(), fitted.treeWeights()
+    for i in range(rounds):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    kept = GBTClassificationModel(classes.classification.GBTClassificationModel(
+        fitted.uid(), trees, weights, fitted.numFeatures(), 2))
+    return PipelineModel([*model.stages[:-1], kept])
+
+
 # ---------------------------------------------------------------- persistence
 
 def features_path(model_path: str) -> str:
@@ -155,8 +183,9 @@ def round_margins(model: PipelineModel, values: DataFrame, df: DataFrame, id_col
 
 
 def auc_by_round(margins: DataFrame) -> DataFrame:
-    """(round, auc): exact ROC AUC of every prefix ensemble; margins rank like probabilities."""
-    return ranking_metrics(margins, score="margin", groups=["round"], threshold=None).select(
+    """(round, auc): exact ROC AUC of every prefix ensemble, ranked by probability."""
+    scored = margins.withColumn("probability", 1 / (1 + F.exp(-2 * F.col("margin"))))
+    return ranking_metrics(scored, score="probability", groups=["round"], threshold=None).select(
         "round", F.col("roc_auc").alias("auc"))
 
 
@@ -194,19 +223,22 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
                               id_cols=("store_id", "item_id", "date"),
                               max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
                               first_budget: int = FIRST_BUDGET, curve_every: int = CURVE_EVERY,
-                              **overrides) -> TrainingRun:
+                              fit_rows: int = FIT_ROWS, **overrides) -> TrainingRun:
     """Fit on ``train`` only; ``valid`` picks the round count and is never fitted.
 
-    The first fit uses ``first_budget`` rounds (the whole budget by default);
-    smaller first budgets grow threefold until the stopping rule fires inside
-    one.  The kept model is then refitted with the best round count, which
-    reproduces that prefix exactly.  ``curve`` (written to ``curve_path``)
+    Trees are fitted on at most ``fit_rows`` rows.  The first fit uses
+    ``first_budget`` rounds; budgets grow threefold until the stopping rule
+    fires inside one.  The kept model is the fitted one, cut after its best
+    round.  ``curve`` (written to ``curve_path``)
     holds the training and validation AUC at every ``curve_every`` rounds.
     """
     features, id_cols = list(features), list(id_cols)
     budget = min(first_budget, max_rounds)
+    sample_path = f"{work_dir}/fit_rows"
+    fit_sample(train, id_cols, fit_rows).write.mode("overwrite").parquet(sample_path)
+    sample = spark.read.schema(train.schema).parquet(sample_path).coalesce(1)
     while True:
-        model = make_pipeline(features, budget, leaf_col="leaf", **overrides).fit(train)
+        model = make_pipeline(features, budget, leaf_col="leaf", **overrides).fit(sample)
         values = leaf_values(spark, gbt_stage(model), f"{work_dir}/candidate_trees")
         valid_curve = auc_by_round(round_margins(model, values, valid, id_cols))
         points = [(r.round, r.auc) for r in valid_curve.collect()]
@@ -222,9 +254,7 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
              .select(F.col("round").cast("int"), "train_auc", "valid_auc"))
     curve.write.mode("overwrite").parquet(curve_path)
     curve = spark.read.parquet(curve_path)
-    kept = model if best_round == budget else \
-        make_pipeline(features, best_round, **overrides).fit(train)
-    return TrainingRun(kept, features, rounds_trained, best_round, best_auc, curve)
+    return TrainingRun(first_rounds(model, best_round), features, rounds_trained, best_round, best_auc, curve)
 
 
 def decision(prob: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:

@@ -15,7 +15,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -49,6 +48,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Output folder of one job on one input folder, below the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    whole = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(whole.encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return "/".join([shared_dir(spark), "shelfsight", f"{name}-{tag}", *parts])
+
+
+def content_tag(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present content of datasets: it follows the names,
+    sizes and times of their files, so results stored under it never go stale."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(conf).listFiles(root, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]

@@ -58,6 +58,11 @@ def test_save_load_scores_identically_and_missing_model_fails(spark, splits):
     a = M.probability(model, valid, "a")
     both = M.probability(reloaded, a, "b")
     assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] == 0.0
+    cut = M.first_rounds(model, 3)
+    M.save_model(spark, cut, path + "3")
+    refitted = M.probability(M.make_pipeline(FEATURES, 3).fit(train), valid, "a")
+    again = M.probability(M.load_model(spark, path + "3")[0], refitted, "b")
+    assert again.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] == 0.0
     with pytest.raises(FileNotFoundError):
         M.load_model(spark, os.path.join(os.path.dirname(path), "absent"))
 
