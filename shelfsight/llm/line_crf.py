@@ -38,7 +38,7 @@ class LineCrf:
         return np.array(states[::-1], np.int8)
 
 
-def train(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 200, rate: float = 0.1,
+def train(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 100, rate: float = 0.1,
           penalty: float = 1e-3) -> LineCrf:
     """Fit by gradient ascent (Adam) on the mean log-likelihood of ``(features, states)``.
 

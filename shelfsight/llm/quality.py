@@ -18,8 +18,8 @@ SYMBOL = re.compile(r"[#*$%&|<>]")
 MIN_WORDS = 50
 # Labelled documents that the line model is fitted on, and the longest of them
 # in lines.  Both bound what training collects.
-TRAIN_DOCUMENTS = 4_000
-TRAIN_LINES = 300
+TRAIN_DOCUMENTS = 2_000
+TRAIN_LINES = 60
 # Share of words in content lines from which a document is kept.
 CONTENT_SHARE = 0.5
 FEATURES = 11
