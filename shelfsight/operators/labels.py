@@ -22,7 +22,7 @@ FORWARD = "forward"
 
 
 def _check(df: DataFrame, keys, stock_col: str, sales_col: str, date_col: str) -> None:
-    require_columns(df, [*keys, stock_col, sales_col, date_col], "create_label")
+    require_columns(df, [*keys, stock_col, sales_col, date_col], "labelling stock-outs")
 
 
 def with_next_values(df: DataFrame, keys=SERIES_KEYS, stock_col: str = "stock_on_hand",

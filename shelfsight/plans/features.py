@@ -48,7 +48,7 @@ def build_features(df: DataFrame, keys=SERIES_KEYS, date_col: str = DATE_COL,
 def label_and_features(panel: DataFrame, horizon: int = DEFAULT_HORIZON, keys=SERIES_KEYS,
                        date_col: str = DATE_COL, store_rows: int | None = None) -> DataFrame:
     """Label and features of a deduplicated panel with parsed dates, in one window pass."""
-    require_columns(panel, [*keys, "stock_on_hand", "sales", date_col], "create_label")
+    require_columns(panel, [*keys, "stock_on_hand", "sales", date_col], "labelling stock-outs")
     nxt = with_next_values(panel, keys, "stock_on_hand", "sales", date_col)
     labelled = nxt.select(*panel.columns,
                           decide(trailing_min_next_stock(horizon, keys, date_col)).alias("label"))
