@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ TURN_TEMPLATE = (
 TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>", re.S)
 # Characters in one row of output, unless a single message is longer.
 PART_CHARS = 1 << 16
+# Rows that a task hands over together: a table for each one costs more than its text.
+ROWS_PER_BATCH = 100
 
 _inner = "|".join(re.escape(s[0]) + r"(\\*)" + re.escape(s[1:]) for s in CONTROL_STRINGS)
 _ESCAPE, _UNESCAPE = re.compile(_inner), re.compile(_inner.replace(r"(\\*)", r"\\(\\*)"))
@@ -60,7 +62,7 @@ def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> Dat
     ordered by role and text, and repeated rows all count.  Rows without a
     conv_id form one conversation.  Other columns are ignored.
     """
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         write = compile_template(template, {"escape": escape})
         for conv_id, rows in groupby(_messages(batches), key=lambda r: _same(r[0])):
             messages = ({"role": r or "", "text": t or ""} for _, r, t in rows)
@@ -71,10 +73,13 @@ def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> Dat
                 pieces.append(text)
                 size += len(text)
                 if size >= PART_CHARS:
-                    yield _part(conv_id, part, pieces, spans)
+                    yield conv_id, part, "".join(pieces), spans
                     part, pieces, spans, size = part + 1, [], [], 0
             if pieces or not part:
-                yield _part(conv_id, part, pieces, spans)
+                yield conv_id, part, "".join(pieces), spans
+
+    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _tables(parts(batches), ["conv_id", "part", "formatted", "loss_spans"])
 
     rows = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
     return (rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
@@ -82,9 +87,9 @@ def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> Dat
                                  "loss_spans array<struct<begin:long,end:long>>"))
 
 
-def _part(conv_id, part: int, pieces: list[str], spans: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame({"conv_id": pd.array([conv_id], "Int64"), "part": [part],
-                         "formatted": ["".join(pieces)], "loss_spans": [spans]})
+def _tables(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    while batch := list(islice(rows, ROWS_PER_BATCH)):
+        yield pd.DataFrame(batch, columns=columns, dtype=object).astype({"conv_id": "Int64"})
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     under the loss; ``formatted_chars``.  Parts must come in order, as
     ``format_conversations`` leaves them; no shuffle lies between.
     """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         parts = (row for b in batches for row in zip(b["conv_id"], b["formatted"], b["loss_spans"]))
         for conv_id, rows in groupby(parts, key=lambda r: _same(r[0])):
             turns, loss, rest = hashlib.sha256(), hashlib.sha256(), ""
@@ -114,10 +119,11 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 rest = rest[done:]
             if rest:
                 raise ValueError(f"conversation {conv_id} ends with unread text: {rest[:80]!r}")
-            yield pd.DataFrame({
-                "conv_id": pd.array([conv_id], "Int64"), "n_turns": [n_turns],
-                "turns_sha256": [turns.hexdigest()], "loss_chars": [loss_chars],
-                "loss_sha256": [loss.hexdigest()], "formatted_chars": [formatted_chars]})
+            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _tables(digests(batches), ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
+                                          "formatted_chars"])
 
     return formatted.mapInPandas(read, "conv_id long, n_turns long, turns_sha256 string, "
                                        "loss_chars long, loss_sha256 string, formatted_chars long")
