@@ -47,6 +47,7 @@ JOBS = {
     "reorder_alerts_latest": ledger.reorder_alerts_latest,
     "ledger_balance_check": ledger.ledger_balance_check,
     "top_lost_demand_series": ledger.top_lost_demand_series, "holiday_flag": ledger.holiday_flag,
+    "demand_feed_cover": ledger.demand_feed_cover,
     # back-test metrics
     "threshold_decision": backtest.threshold_decision, "roc_auc": backtest.roc_auc,
     "approx_roc_auc": backtest.approx_roc_auc, "average_precision": backtest.average_precision,
@@ -60,6 +61,7 @@ JOBS = {
     "request_feature_coverage": requests.request_feature_coverage,
     # the model
     "train_stockout_model": model.train_stockout_model, "train_gbt": model.train_gbt,
+    "forward_label_model": model.forward_label_model,
     "early_stopping": model.early_stopping, "training_curve": model.training_curve,
     "evaluate_saved_model": model.evaluate_saved_model, "predict_proba": model.predict_proba,
     "score_latest_panel": model.score_latest_panel, "model_roundtrip": model.model_roundtrip,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.jobs.common import ROW_KEY, out_dir, table_exists, write_table
+from shelfsight.operators.labels import FORWARD
 from shelfsight.operators.metrics import metrics_report
 from shelfsight.operators.series import is_last_row
 from shelfsight.plans import model as M
@@ -41,6 +42,19 @@ def train_stockout_model(spark: SparkSession, tables_dir: str, retrain: bool = F
     return spark.read.parquet(p["metrics"])
 
 
+def forward_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-split metrics of a classifier that learns the forward label.
+
+    The coded label partly restates the stock a row already shows; these metrics
+    tell how well stock-outs are forecast.  The model has a folder of its own.
+    """
+    folder = f"{training_dir(spark, tables_dir)}-{FORWARD}"
+    metrics = T.paths(folder)["metrics"]
+    if not table_exists(spark, metrics):
+        T.train_stockout_model(spark, read_panel(spark, tables_dir), folder, FORWARD)
+    return spark.read.parquet(metrics)
+
+
 def saved_model(spark: SparkSession, tables_dir: str):
     """The saved model and feature list; a missing model is an error."""
     return M.load_model(spark, training_paths(spark, tables_dir)["stockout_model"])

@@ -60,7 +60,8 @@ def rolling_std(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rolling(spark, tables_dir, "rstd")
 
 
-def _with_cover(rows: DataFrame) -> DataFrame:
+def with_cover(rows: DataFrame) -> DataFrame:
+    """Add ``sales_rmean_7`` and ``days_of_cover`` to rows with ``sales`` and ``stock_on_hand``."""
     mean7 = F.avg(clean_value(rows, "sales")).over(series_window().rowsBetween(-7, -1))
     with_mean = rows.withColumn("sales_rmean_7", mean7)
     return with_mean.withColumn("days_of_cover", cover(clean_value(with_mean, "stock_on_hand"),
@@ -70,7 +71,7 @@ def _with_cover(rows: DataFrame) -> DataFrame:
 def days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing stock over the recent 7-row mean sales, -1 when undefined."""
     rows = panel(spark, tables_dir, [*ROW_KEY, "sales", "stock_on_hand"])
-    return _with_cover(rows).select(*ROW_KEY, "days_of_cover")
+    return with_cover(rows).select(*ROW_KEY, "days_of_cover")
 
 
 def lowest_cover_latest(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
@@ -80,7 +81,7 @@ def lowest_cover_latest(spark: SparkSession, tables_dir: str, top: int = 100) ->
     shuffle); the ranking is a distributed top-k (per-partition heaps merged).
     """
     rows = panel(spark, tables_dir, [*ROW_KEY, "sales", "stock_on_hand"])
-    latest = _with_cover(rows).withColumn("_last", is_last_row()).where("_last")
+    latest = with_cover(rows).withColumn("_last", is_last_row()).where("_last")
     ranked = latest.orderBy("days_of_cover", *KEYS).limit(top)
     order = F.row_number().over(_rank_window(["days_of_cover", *KEYS]))
     return ranked.select(*ROW_KEY, "stock_on_hand", "sales_rmean_7", "days_of_cover",
@@ -123,7 +124,7 @@ def approx_cover_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = panel(spark, tables_dir, [*ROW_KEY, "sales", "stock_on_hand"])
     q = F.percentile_approx("days_of_cover", [0.5, 0.9, 0.99], APPROX_ACCURACY)
-    agg = _with_cover(rows).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+    agg = with_cover(rows).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return agg.select("store_id", "rows", *[F.col("_q")[i].alias(n)
                                             for i, n in enumerate(("q50", "q90", "q99"))])
 

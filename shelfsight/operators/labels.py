@@ -112,5 +112,8 @@ def seen_empty_stock(df: DataFrame, horizon: int = DEFAULT_HORIZON, keys=SERIES_
 
 def seen_flag(flag_col: str, horizon: int = DEFAULT_HORIZON, keys=SERIES_KEYS,
               date_col: str = DATE_COL) -> Column:
+    """True when ``flag_col`` is set in that part; a horizon of one row has none."""
+    if horizon < 2:
+        return F.lit(False)
     w = series_window(keys, date_col)
     return F.max(flag_col).over(w.rowsBetween(-(horizon - 2), 0)) == 1

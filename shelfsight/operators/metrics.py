@@ -33,9 +33,12 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.least(F.floor(clipped * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
 
 
-def _counted(df: DataFrame, score: Column, label: str, groups: list[str]) -> DataFrame:
+def _counted(df: DataFrame, score: Column, label: str, groups: list[str], hit: Column) -> DataFrame:
+    """Positives and negatives per ``score``, and those among them for which ``hit`` holds."""
+    pos, neg = F.col(label) == 1, F.col(label) == 0
     return df.groupBy(*groups, score.alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
+        F.count_if(pos).alias("_pos"), F.count_if(neg).alias("_neg"),
+        F.count_if(pos & hit).alias("_hit_pos"), F.count_if(neg & hit).alias("_hit_neg"))
 
 
 def _cumulative(counted: DataFrame, groups: list[str], buckets: int, exact: bool) -> DataFrame:
@@ -56,7 +59,7 @@ def _cumulative(counted: DataFrame, groups: list[str], buckets: int, exact: bool
     joined = keyed.join(offsets, on=[*groups, "_b"], how="inner")
     within = Window.partitionBy(*groups, "_b").orderBy(F.desc("_s")).rowsBetween(
         Window.unboundedPreceding, 0)
-    return joined.select(*groups, "_s", "_pos", "_neg",
+    return joined.select(*groups, "_s", "_pos", "_neg", "_hit_pos", "_hit_neg",
                          (F.col("_op") + F.sum("_pos").over(within)).alias("_tp"),
                          (F.col("_on") + F.sum("_neg").over(within)).alias("_fp"))
 
@@ -65,18 +68,16 @@ def _safe(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def _report(cum: DataFrame, groups: list[str], threshold: float | None) -> DataFrame:
+def _report(cum: DataFrame, groups: list[str], confusion: bool) -> DataFrame:
     pos, neg = F.col("_pos").cast("double"), F.col("_neg").cast("double")
     aggs = [F.sum("_pos").cast("bigint").alias("positives"),
             F.sum("_neg").cast("bigint").alias("negatives"),
             F.sum(pos * F.col("_fp")).alias("_a"), F.sum(pos * neg).alias("_b2"),
             F.sum(pos * F.col("_tp") / (F.col("_tp") + F.col("_fp"))).alias("_ap")]
-    if threshold is not None:
-        hit = F.col("_s") >= F.lit(threshold)
-        aggs += [F.sum(F.when(hit, F.col("_pos")).otherwise(0)).cast("bigint").alias("tp"),
-                 F.sum(F.when(hit, F.col("_neg")).otherwise(0)).cast("bigint").alias("fp"),
-                 F.sum(F.when(~hit, F.col("_pos")).otherwise(0)).cast("bigint").alias("fn"),
-                 F.sum(F.when(~hit, F.col("_neg")).otherwise(0)).cast("bigint").alias("tn")]
+    if confusion:
+        aggs += [F.sum("_hit_pos").alias("tp"), F.sum("_hit_neg").alias("fp"),
+                 F.sum(F.col("_pos") - F.col("_hit_pos")).alias("fn"),
+                 F.sum(F.col("_neg") - F.col("_hit_neg")).alias("tn")]
     out = cum.groupBy(*groups).agg(*aggs)
     p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
@@ -101,8 +102,9 @@ def ranking_metrics(df: DataFrame, score: str = "p", label: str = "label", group
     groups = list(groups)
     s = F.col(score).cast("double")
     key = s if exact else _bucket(s, buckets)
-    counted = _counted(df, key, label, groups)
-    return _report(_cumulative(counted, groups, buckets, exact), groups, threshold)
+    hit = F.lit(False) if threshold is None else s >= F.lit(threshold)
+    counted = _counted(df, key, label, groups, hit)
+    return _report(_cumulative(counted, groups, buckets, exact), groups, threshold is not None)
 
 
 def confusion_counts(df: DataFrame, score: str = "p", label: str = "label", groups=(),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.numeric import is_numeric, sentinel_fill
 from shelfsight.operators.joins import attach, key_count
 from shelfsight.schema import DATE_COL, PANEL_COLUMNS, SENTINEL, SERIES_KEYS
+from shelfsight.session import shared_dir
 from shelfsight.sources.tables import parse_iso_date
 
 # Rows of one date are numbered in this many hash buckets, so no task numbers a whole day.
@@ -86,19 +87,21 @@ def number_by_date(df: DataFrame, date_col: str = DATE_COL) -> DataFrame:
 def number_by_series(df: DataFrame, keys=SERIES_KEYS, date_col: str = DATE_COL) -> DataFrame:
     """Add ``seq``, the 1-based position in (keys..., date) order, and sort by it.
 
-    Exact and distributed in three levels: stores, series within a store, rows
-    within a series.  Each running sum runs over a table bounded by the number
-    of stores, items per store or days per series.
+    Exact and distributed in three levels: slices of the sorted series, series
+    within a slice, rows within a series.  Slices hold about equally many series
+    however these spread over stores, and there are at most as many as shuffle
+    partitions.  The sliced counts are checkpointed, since another run could cut
+    them elsewhere.
     """
     keys = list(keys)
-    top, rest = keys[0], keys[1:]
     w_rows = Window.partitionBy(*keys).orderBy(date_col)
-    series = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    stores = series.groupBy(top).agg(F.sum("n").alias("n"))
-    store_off = _offsets(stores, [], [top]).select(top, F.col("offset").alias("store_offset"))
-    series_off = _offsets(series, [top], rest).select(*keys, F.col("offset").alias("series_offset"))
-    offsets = series_off.join(store_off, on=[top], how="inner").select(
-        *keys, (F.col("store_offset") + F.col("series_offset")).alias("offset"))
+    shared_dir(df.sparkSession)
+    series = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()).checkpoint())
+    slices = _offsets(series.groupBy("_slice").agg(F.sum("n").alias("n")), [], ["_slice"])
+    slices = slices.select("_slice", F.col("offset").alias("_before"))
+    offsets = _offsets(series, ["_slice"], keys).join(F.broadcast(slices), "_slice").select(
+        *keys, (F.col("_before") + F.col("offset")).alias("offset"))
     numbered = (df.withColumn("_rn", F.row_number().over(w_rows))
                 .join(offsets, on=keys, how="inner")
                 .withColumn("seq", F.col("offset") + F.col("_rn")))

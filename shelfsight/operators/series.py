@@ -1,4 +1,4 @@
-"""Per-series window features: lags, rolling statistics, next-row values, cover.
+"""Per-series window features: lags, rolling statistics, next-row values.
 
 A series is the rows sharing the series key, in date order.  Offsets and
 frames count rows, not calendar days, and calendar gaps are never filled.
@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfsight.functions.calendar import day_of_week, iso_week, month_of
-from shelfsight.functions.numeric import days_of_cover, finite_or_null
-from shelfsight.schema import DATE_COL, DEFAULT_LAGS, DEFAULT_WINDOWS, SENTINEL, SERIES_KEYS
+from shelfsight.functions.numeric import finite_or_null
+from shelfsight.schema import DATE_COL, DEFAULT_LAGS, DEFAULT_WINDOWS, SERIES_KEYS
 
 
 def series_window(keys=SERIES_KEYS, date_col: str = DATE_COL) -> WindowSpec:
@@ -71,25 +70,6 @@ def next_period(df: DataFrame, stock_col: str = "stock_on_hand", sales_col: str
                      F.lead(sales_col).over(w).alias("next_sales"))
 
 
-def calendar_features(df: DataFrame, date_col: str = DATE_COL) -> DataFrame:
-    """``dayofweek`` (Monday 0), ``month`` and ISO ``weekofyear``."""
-    return df.select("*", day_of_week(date_col).alias("dayofweek"),
-                     month_of(date_col).alias("month"), iso_week(date_col).alias("weekofyear"))
-
-
-def add_days_of_cover(df: DataFrame, stock_col: str = "stock_on_hand",
-                      avg_col: str = "sales_rmean_7") -> DataFrame:
-    """``days_of_cover`` = stock / (mean + 1e-6); the sentinel when either is missing.
-
-    When either input column is absent from the table, every row gets the sentinel.
-    """
-    if stock_col in df.columns and avg_col in df.columns:
-        cover = days_of_cover(clean_value(df, stock_col), clean_value(df, avg_col))
-    else:
-        cover = F.lit(float(SENTINEL))
-    return df.withColumn("days_of_cover", cover)
-
-
 def is_last_row(keys=SERIES_KEYS, date_col: str = DATE_COL) -> Column:
     """True on each series' row with its latest date."""
     return F.lead(F.col(date_col)).over(series_window(keys, date_col)).isNull()

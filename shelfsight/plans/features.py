@@ -15,7 +15,7 @@ from shelfsight.functions.calendar import day_of_week, iso_week, month_of
 from shelfsight.functions.numeric import days_of_cover
 from shelfsight.operators.aggregates import add_group_means
 from shelfsight.operators.joins import key_count
-from shelfsight.operators.labels import decide, trailing_min_next_stock, with_next_values
+from shelfsight.operators.labels import CODED, stockout_label
 from shelfsight.operators.panel import fill_sentinel, panel_rows, require_columns
 from shelfsight.operators.series import clean_value, lag_columns, rolling_columns
 from shelfsight.schema import (DATE_COL, DEFAULT_HORIZON, DEFAULT_LAGS, DEFAULT_WINDOWS,
@@ -46,25 +46,24 @@ def build_features(df: DataFrame, keys=SERIES_KEYS, date_col: str = DATE_COL,
 
 
 def label_and_features(panel: DataFrame, horizon: int = DEFAULT_HORIZON, keys=SERIES_KEYS,
-                       date_col: str = DATE_COL, store_rows: int | None = None) -> DataFrame:
+                       date_col: str = DATE_COL, store_rows: int | None = None,
+                       mode: str = CODED) -> DataFrame:
     """Label and features of a deduplicated panel with parsed dates, in one window pass."""
-    require_columns(panel, [*keys, "stock_on_hand", "sales", date_col], "labelling stock-outs")
-    nxt = with_next_values(panel, keys, "stock_on_hand", "sales", date_col)
-    labelled = nxt.select(*panel.columns,
-                          decide(trailing_min_next_stock(horizon, keys, date_col)).alias("label"))
+    labelled = stockout_label(panel, horizon, keys, date_col=date_col, mode=mode)
     return build_features(labelled, keys, date_col, store_rows=store_rows)
 
 
 def build_feature_table(raw_panel: DataFrame, horizon: int = DEFAULT_HORIZON,
-                        keys=SERIES_KEYS, date_col: str = DATE_COL) -> DataFrame:
+                        keys=SERIES_KEYS, date_col: str = DATE_COL, mode: str = CODED) -> DataFrame:
     """Raw panel in, one labelled feature row per distinct (series, date) out.
 
+    ``mode`` names the label rule, coded or forward; features don't depend on it.
     Fails when the date column or another panel column is missing.
     """
     require_columns(raw_panel, PANEL_COLUMNS, "the feature table")
     panel = panel_rows(raw_panel.select(*PANEL_COLUMNS), date_col)
     stores = key_count(raw_panel, [keys[0]])
-    return label_and_features(panel, horizon, keys, date_col, store_rows=stores)
+    return label_and_features(panel, horizon, keys, date_col, stores, mode)
 
 
 def feature_columns(table: DataFrame) -> list[str]:

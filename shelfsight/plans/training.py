@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsight.operators.labels import CODED
 from shelfsight.operators.metrics import metrics_report
 from shelfsight.operators.split import date_cutoff, is_valid_column
 from shelfsight.plans import model as M
@@ -38,14 +39,14 @@ def split_metrics(model, table: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def train_stockout_model(spark: SparkSession, raw_panel: DataFrame, out_dir: str,
-                         **overrides) -> DataFrame:
+                         mode: str = CODED, **overrides) -> DataFrame:
     """Train on the panel with a time split and write the model, curve and metrics.
 
-    Fails when the date column or another panel column is missing.  Returns the
+    ``mode`` names the label rule to learn.  Fails when the date column or another panel column is missing.  Returns the
     per-split metrics table.
     """
     p = paths(out_dir)
-    table = build_feature_table(raw_panel)
+    table = build_feature_table(raw_panel, mode=mode)
     table.write.mode("overwrite").parquet(p["feature_table"])
     table = spark.read.parquet(p["feature_table"])
     features = check_manifest(table)

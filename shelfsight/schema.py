@@ -20,9 +20,6 @@ PANEL_TYPES: dict[str, str] = {
 }
 PANEL_COLUMNS: tuple[str, ...] = tuple(PANEL_TYPES)
 
-# Columns the label needs; the label job names whichever are absent.
-LABEL_INPUTS: tuple[str, ...] = ("store_id", "item_id", "date", "stock_on_hand", "sales")
-
 # Columns left out of the feature matrix.
 NON_FEATURES: frozenset[str] = frozenset({"date", "label", "store_id", "item_id"})
 

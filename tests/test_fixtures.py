@@ -7,9 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsight.jobs.ledger import demand_feed_cover
 from shelfsight.operators.labels import FORWARD, rolling_min_stock, stockout_label
 from shelfsight.operators.ledger import reorder_flag, stock_ledger
 from shelfsight.operators.metrics import confusion_counts, metrics_report, ranking_metrics, with_rates
+from shelfsight.operators.panel import number_by_series
+from shelfsight.operators.quality import stock_flow_breaks, stockout_episodes
 from shelfsight.operators.requests import align_features, parse_requests
 from shelfsight.operators.series import lag_features, rolling_features
 from shelfsight.operators.split import date_cutoff, split_counts, time_split
@@ -100,6 +103,41 @@ def test_ledger_and_reorder_flag(spark):
     assert [g[4] for g in got] == [0, 1, 1, 1, 0, 1]
 
 
+def test_series_positions_across_stores(spark):
+    rows = [(DAY0 + dt.timedelta(days=d), s, i, d) for s, i, n in
+            ((7, 1, 3), (7, 2, 1), (7, 9, 2), (2, 5, 2), (30, 1, 1)) for d in range(n)]
+    df = spark.createDataFrame(rows[::-1], "date date, store_id bigint, item_id bigint, day int")
+    got = [(r.seq, r.store_id, r.item_id, r.day) for r in number_by_series(df).collect()]
+    assert got == [(1, 2, 5, 0), (2, 2, 5, 1), (3, 7, 1, 0), (4, 7, 1, 1), (5, 7, 1, 2), (6, 7, 2, 0),
+                   (7, 7, 9, 0), (8, 7, 9, 1), (9, 30, 1, 0)]
+    assert number_by_series(df.limit(0)).count() == 0
+
+
+def test_stockout_episodes_and_flow_breaks(spark):
+    # Days 0-6 of one series without day 4: an unknown count ends a run, a calendar gap does not.
+    days, stock = [0, 1, 2, 3, 5, 6], [0, None, 0, -1, 0, 4]
+    rows = [(DAY0 + dt.timedelta(days=d), 1, 1, 5 if d == 6 else 0, 0, s) for d, s in zip(days, stock)]
+    df = spark.createDataFrame(rows, "date date, store_id bigint, item_id bigint, shipments_received bigint, "
+                                     "sales bigint, stock_on_hand bigint")
+    runs = sorted((r.start_date.day, r.end_date.day, r.rows) for r in stockout_episodes(df).collect())
+    assert runs == [(1, 1, 1), (3, 6, 3)]
+    breaks = sorted((r.date.day, r.discrepancy, r.gap_days) for r in stock_flow_breaks(df).collect())
+    assert breaks == [(4, -1, 1), (6, 1, 2), (7, -1, 1)]
+
+
+def test_demand_feed_cover_of_a_series_that_runs_dry(spark, tmp_path):
+    days = [(DAY0 + dt.timedelta(days=i), 1, 1, 0, 2) for i in range(4)]
+    spark.createDataFrame(days + days[1:2], "date date, store_id bigint, item_id bigint, receipts bigint, demand bigint") \
+        .write.parquet(str(tmp_path / "store_demand.parquet"))
+    spark.createDataFrame([(1, 1, 5, 2.0, DAY0, None)], "store_id bigint, item_id bigint, opening_stock bigint, "
+                          "base_demand double, listed_on date, supplier_ref string") \
+        .write.parquet(str(tmp_path / "assortment.parquet"))
+    got = by_date(demand_feed_cover(spark, str(tmp_path)), "stock_on_hand", "sales", "days_of_cover", "label",
+                  "forward_label")
+    assert [g[:2] + g[3:] for g in got] == [(3, 2, 1, 1), (1, 2, 1, 1), (0, 1, 1, 1), (0, 0, 1, 0)]
+    assert [g[2] for g in got] == pytest.approx([-1, 0.5, 0, 0], abs=1e-5)
+
+
 def scores(spark, ps, labels, run="r"):
     return spark.createDataFrame([(run, p, y) for p, y in zip(ps, labels)], "run_name string, p double, label int")
 
@@ -112,6 +150,7 @@ def test_metrics_with_tie_and_threshold_score(spark):
     assert (r.tn, r.fp, r.fn, r.tp, r.rows, r.positives) == (2, 1, 0, 3, 6, 3)
     approx = ranking_metrics(df, groups=["run_name"], exact=False).first()
     assert approx.roc_auc == pytest.approx(0.833333, abs=1e-6)
+    assert (approx.tn, approx.fp, approx.fn, approx.tp) == (2, 1, 0, 3)
 
 
 def test_metrics_with_one_class(spark):
