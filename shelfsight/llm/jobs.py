@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsight.llm import (chat, exact_topk, line_dedup, mixing, packing, quality, sharding,
                              web_archives)
 from shelfsight.llm.similar_documents import similar_documents
-from shelfsight.llm.storage import new_dir
+from shelfsight.llm.storage import new_dir, save
 from shelfsight.llm.token_counts import token_counts
 from shelfsight.sources.tables import read_table
 
@@ -83,8 +83,12 @@ def with_topic_and_weight(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents sampled to a flatter mixture of sources and languages."""
+    """Documents sampled to a flatter mixture of sources and languages.
+
+    A digest stands for each text, so that topics and words are found in one pass.
+    """
     docs = with_topic_and_weight(read_table(spark, tables_dir, "documents"))
+    docs = save(docs.withColumn("text", F.xxhash64("text")), "documents-to-mix")
     return mixing.mix_documents(docs, MIXTURE).drop("text")
 
 
