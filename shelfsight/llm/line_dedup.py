@@ -1,66 +1,134 @@
-"""Removal of passages that repeat across documents, by windows of three lines."""
+"""Removal of passages that repeat across documents, by windows of three lines.
+
+Copied passages often start and end in the middle of a line.  Long lines are
+therefore wrapped first, at words that the text itself chooses: a passage wraps
+the same way wherever it stands, so its inner lines are equal in all copies.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.llm.shingles import chunks, hashed_words, mix, power_tables
+from shelfsight.llm.storage import save
+
 WINDOW_LINES = 3
+# A line is wrapped before each word whose hash is the lowest among this many
+# words on either side: every nine words on average, never fewer than five.
+WRAP_WORDS = 4
+PLACE = ["doc", "version", "at"]
+
+
+def wrapped_lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and hashes of the words of ``data``, and the first word of each line."""
+    starts, words = hashed_words(data)
+    n, reach = len(words), WRAP_WORDS
+    row = np.cumsum(data == 10)[starts]
+    lowest = np.zeros(n, bool)
+    if n > 2 * reach:
+        middle = words[reach:n - reach]
+        found = row[:n - 2 * reach] == row[2 * reach:]
+        for k in (k for k in range(2 * reach + 1) if k != reach):
+            found &= middle < words[k:k + len(middle)]
+        lowest[reach:n - reach] = found
+    lowest[:1] = True
+    lowest[1:] |= row[1:] != row[:-1]
+    return starts, words, np.flatnonzero(lowest)
+
+
+def _windows(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+    """Text number, first line and 128-bit hash (as two numbers) of each window."""
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    starts, words, begin = wrapped_lines(data)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts[begin], side="right")
+    line, first, last = np.arange(len(begin)), np.searchsorted(text, text), np.searchsorted(text, text, side="right")
+    whole = np.flatnonzero((line + width <= last) | (line == first))
+    a, b = begin[whole], np.append(begin, len(words))[np.minimum(line + width, last)[whole]]
+    power, inverse = power_tables(len(data))
+    runs = []
+    for values in (words, mix(words)):
+        total = np.append(np.uint64(0), np.cumsum(values * power[:len(words)], dtype=np.uint64))
+        runs.append(mix((total[b] - total[a]) * inverse[a]).view(np.int64))
+    return text[whole], (line - first)[whole], *runs
 
 
 def line_windows(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """Each run of ``width`` lines: ``doc_id``, ``_text``, ``lines`` (their positions), ``run``.
+    """Each run of ``width`` wrapped lines of ``docs`` (doc, version, text).
 
-    Blank lines are skipped and outer white space is ignored.  A text with fewer
-    lines is one window.  ``run`` is a 128-bit hash of the lines.
+    Returns ``doc``, ``version``, ``at`` (number of the first line) and the hash
+    ``run_a``, ``run_b`` of the words.  White space and the case of A-Z don't
+    count.  A text with fewer lines is one window.
     """
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("said"))),
-        lambda x: x["said"] != "")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_lines") - width, F.lit(0)))
-    cut = F.transform(starts, lambda i: F.slice("_lines", i + 1, width))
-    return (docs.select("doc_id", F.xxhash64("text").alias("_text"), lines.alias("_lines"))
-            .where(F.size("_lines") > 0)
-            .select("doc_id", "_text", F.explode(cut).alias("w"))
-            .select("doc_id", "_text", F.col("w.at").alias("lines"),
-                    F.struct(F.xxhash64("w.said"), F.xxhash64(F.lit(1), "w.said")).alias("run")))
-
-
-def repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """Per document, ``covered``: positions of lines inside a later occurrence of a window.
-
-    The first occurrence is the one with the smallest (doc_id, text hash,
-    position).  First places come from an aggregate with a map-side part and
-    are joined back, so a window that is everywhere is never gathered.
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            done = 0
+            for texts in chunks(b["text"]):
+                with np.errstate(over="ignore"):
+                    text, at, run_a, run_b = _windows(texts, width)
+                own = b.iloc[done + text]
+                yield pd.DataFrame({"doc": own["doc"].to_numpy(), "version": own["version"].to_numpy(),
+                                    "at": at.astype("int32"), "run_a": run_a, "run_b": run_b})
+                done += len(texts)
+
+    return docs.mapInPandas(read, "doc long, version int, at int, run_a long, run_b long")
+
+
+def repeated_windows(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
+    """Per ``doc`` and ``version``, ``covered``: first lines of windows that occur earlier.
+
+    The first occurrence is the one with the smallest (doc, version, at).  Most
+    windows are unique and go once their bare hashes have been counted.  Counts
+    and first places come from aggregates with a map-side part and are joined
+    back, so a window that is everywhere is never gathered.
     """
     windows = line_windows(docs, width)
-    place = F.struct("doc_id", "_text", F.element_at("lines", 1).alias("at"))
-    first = (windows.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
-             .where("n > 1").select("run", "first"))
-    later = windows.join(first, "run").where(~place.eqNullSafe(F.col("first")))
-    return (later.select("doc_id", "_text", F.explode("lines").alias("at"))
-            .groupBy("doc_id", "_text").agg(F.collect_set("at").alias("covered")))
+    often = windows.groupBy("run_a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run_a")
+    found = save(windows.join(often, "run_a"), "repeated-windows")
+    run = ["run_a", "run_b"]
+    first = found.groupBy(*run).agg(F.min(F.struct(*PLACE)).alias("first"))
+    later = found.join(first, run).where(F.struct(*PLACE) != F.col("first"))
+    return later.groupBy("doc", "version").agg(F.collect_set("at").alias("covered"))
+
+
+def cut_windows(text: str, covered: np.ndarray, width: int) -> tuple[str, int]:
+    """``text`` without the lines of the ``covered`` windows, and the number of words cut."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    with np.errstate(over="ignore"):
+        starts, words, begin = wrapped_lines(data)
+    stay = np.ones(len(begin) + width, bool)
+    for k in range(width):
+        stay[covered + k] = False
+    stay = stay[:len(begin)]
+    edges = np.append(starts[begin], len(data))
+    kept = data[edges[0]:][np.repeat(stay, np.diff(edges))]
+    return (data[:edges[0]].tobytes() + kept.tobytes()).decode(), int(np.diff(np.append(begin, len(words)))[~stay].sum())
 
 
 def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     """``docs`` with each repeated passage kept only where it occurs first.
 
-    Adds ``n_removed``, the lines taken out of ``text``.  A copy of an earlier
-    document ends up with an empty text.  Null and empty texts stay as they
-    are.  Rows that repeat a doc_id with the same text are one document and
-    get the same result.  Columns named ``n_removed``, ``covered`` or ``_text``
-    are replaced.
+    Adds ``n_removed``, the words taken out of ``text``.  A copy of an earlier
+    document ends up without words.  Null and empty texts stay as they are.
+    Rows that repeat a doc_id with the same text are one document and get the
+    same result; a null doc_id comes before all others.  A column ``n_removed``
+    that ``docs`` already has is replaced.  An empty table gives an empty result.
     """
-    kept = [c for c in docs.columns if c not in ("n_removed", "covered", "_text")]
-    right = repeated_lines(docs, width).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"),
-                                               "covered")
-    left = docs.select(*kept, F.xxhash64("text").alias("_text"))
-    joined = left.join(right, left["doc_id"].eqNullSafe(right["_id"]) & (left["_text"] == right["_hash"]), "left")
-    lines = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    cut = F.when(F.col("covered").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get(F.col("_split"), i)), "\n"))
-    removed = F.coalesce(F.size("covered"), F.lit(0))
-    return (joined.withColumn("_split", F.when(F.col("covered").isNotNull(), lines))
-            .withColumn("n_removed", F.when(F.col("covered").isNull(), 0).otherwise(removed))
-            .select(*[cut.alias("text") if c == "text" else F.col(c) for c in kept], "n_removed"))
+    @F.pandas_udf("text string, n_removed long")
+    def cut(text: pd.Series, covered: pd.Series) -> pd.DataFrame:
+        rows = [(t, 0) if c is None else cut_windows(t, np.asarray(c), width) for t, c in zip(text, covered)]
+        return pd.DataFrame(rows, columns=["text", "n_removed"])
+
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
+    version = F.hash("text")
+    repeated = repeated_windows(docs.where("text is not null")
+                                .select(doc.alias("doc"), version.alias("version"), "text"), width)
+    kept = [c for c in docs.columns if c != "n_removed"]
+    own = docs.select(F.struct(*kept).alias("row"), doc.alias("doc"), version.alias("version"))
+    return (own.join(repeated, ["doc", "version"], "left")
+            .select("row", cut("row.text", "covered").alias("cut"))
+            .select(*[F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in kept], "cut.n_removed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -16,16 +16,16 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VALUE = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _VALUE[65:91] = _VALUE[97:123]
 _VALUE[_SPACE] = 0
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
         tables = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        for base in (BASE, pow(BASE, -1, 1 << 64)):
             steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
             steps[0] = 1
             tables.append(np.cumprod(steps, dtype=np.uint64))
@@ -40,20 +40,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _chunk_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``data`` (UTF-8 bytes) starts, and its hash."""
     blank = _SPACE[data]
     starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
+    if not len(starts):
+        return starts, np.empty(0, np.uint64)
+    power, inverse = power_tables(len(data))
+    return starts, mix(np.add.reduceat(_VALUE[data] * power[:len(data)], starts) * inverse[starts])
+
+
+def _chunk_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    starts, words = hashed_words(data)
     if not len(starts):
         yield from (np.empty(0, np.uint64) for _ in texts)
         return
-    power, inverse = _power_tables(len(data))
-    words = mix(np.add.reduceat(_VALUE[data] * power[:len(data)], starts) * inverse[starts])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     word_ends = np.searchsorted(starts, text_ends)
     joined = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
-        joined = joined * np.uint64(_BASE) + words[k:k + len(joined)]
+        joined = joined * np.uint64(BASE) + words[k:k + len(joined)]
     joined = mix(joined)
     begin = 0
     for end in word_ends.tolist():
@@ -62,27 +69,33 @@ def _chunk_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
         elif end > begin:  # too short for a shingle: the whole sequence is one
             whole = np.uint64(end - begin)
             for word in words[begin:end]:
-                whole = mix(np.array([whole * np.uint64(_BASE) ^ word]))[0]
+                whole = mix(np.array([whole * np.uint64(BASE) ^ word]))[0]
             yield np.array([whole])
         else:
             yield np.empty(0, np.uint64)
         begin = end
 
 
-def shingle_sets(texts: list[str | None], width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """Texts in UTF-8, in lists that are hashed in one go.  Null texts are empty."""
+    chunk, size = [], 0
+    for text in texts:
+        data = (text or "").encode()
+        if chunk and size + len(data) > CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(data)
+        size += len(data) + 1
+    if chunk:
+        yield chunk
+
+
+def shingle_sets(texts: Iterable[str | None], width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, letters A-Z lower-cased.
 
     Words are separated by ASCII white space.  Null texts and texts without
     words have no shingles.
     """
     with np.errstate(over="ignore"):
-        chunk, size = [], 0
-        for text in texts:
-            data = (text or "").encode()
-            if chunk and size + len(data) > CHUNK_BYTES:
-                yield from _chunk_sets(chunk, width)
-                chunk, size = [], 0
-            chunk.append(data)
-            size += len(data) + 1
-        if chunk:
+        for chunk in chunks(texts):
             yield from _chunk_sets(chunk, width)

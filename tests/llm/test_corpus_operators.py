@@ -287,27 +287,46 @@ def test_shards_are_equal_and_alike(spark, monkeypatch):
     assert sharding.interleave(df.limit(0), "source", ["doc_id"], 10).count() == 0
 
 
-def test_repeated_passages_stay_once(docs, no_docs, rows):
+def test_repeated_windows_equal_brute_force(docs, no_docs, rows):
     lines = {}
     for i, text, *_ in rows:
-        own = [(n, x.strip(" ")) for n, x in enumerate((text or "").split("\n")) if x.strip(" ")]
-        lines[i] = [own[k:k + 3] for k in range(max(1, len(own) - 2))] if own else []
-    first, expected = {}, {}
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        with np.errstate(over="ignore"):
+            starts, _, begin = line_dedup.wrapped_lines(data)
+        edges = [*starts[begin].tolist(), len(data)]
+        lines[i] = edges, [data[a:b].tobytes().decode() for a, b in zip(edges, edges[1:])]
+    first, expected = set(), {}
     for i in sorted(lines):
-        text = dict((r[0], r[1]) for r in rows)[i]
+        edges, own = lines[i]
         gone = set()
-        for window in lines[i]:
-            key = tuple(x for _, x in window)
-            if first.setdefault(key, (i, window[0][0])) != (i, window[0][0]):
-                gone |= {n for n, _ in window}
-        expected[i] = text if not gone else "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone)
+        for at in range(max(1, len(own) - 2)) if own else ():
+            key = tuple(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall("".join(own[at:at + 3])))
+            if key in first:
+                gone |= set(range(at, min(at + 3, len(own))))
+            first.add(key)
+        text = dict((r[0], r[1]) for r in rows)[i]
+        head = (text or "").encode()[:edges[0]].decode()
+        expected[i] = ((head + "".join(x for n, x in enumerate(own) if n not in gone), sum(
+            len(WORD.findall(own[n])) for n in gone)) if gone else (text, 0))
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == [*docs.columns, "n_removed"]
-    assert {r.doc_id: r.text for r in got.collect()} == expected
-    assert any(t != r[1] for r in rows for t in [expected[r[0]]])
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == expected
+    assert sum(n > 0 for _, n in expected.values()) > 3
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_passages_inside_lines_stay_once(spark):
+    """Invented passages of 70 words, each put into the middle of a line of three documents."""
+    passages = [" ".join(made_up_text(500 + n, 70).split()) for n in range(40)]
+    texts = [made_up_text(1_000 + i, 60).replace("\n", " ", 2) for i in range(120)]
+    texts = [t[:90 + i] + f" {passages[i % 40]} " + t[90 + i:] for i, t in enumerate(texts)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert all(got[i].text == texts[i] for i in range(40))
+    assert sum(passages[i % 40] not in got[i].text for i in range(40, 120)) >= 76
+    assert all(got[i].n_removed <= 70 for i in range(120))
+
+
 def test_pipeline_keeps_whole_documents(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     packed = pipeline.run(spark, sf0001)
