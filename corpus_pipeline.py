@@ -44,7 +44,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that the largest sources and languages give way a little."""
-    return mix_documents(with_topic_and_weight(docs), MIXTURE).select(*COLUMNS)
+    return mix_documents(save(with_topic_and_weight(docs), "documents-to-mix"), MIXTURE).select(*COLUMNS)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

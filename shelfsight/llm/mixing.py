@@ -14,19 +14,20 @@ from shelfsight.operators.joins import attach
 TOLERANCE = 1e-3
 ROUNDS = 30
 ROUNDS_PER_TABLE = 5
-# Topics by tell-tale text; the first that matches names the topic.
+# Topics by tell-tale strings, in lower case; the first topic that has one in the text counts.
 TOPICS = {
-    "legal": r"(?i)licen[sc]ed?\b|copyright|all rights reserved",
-    "contact": r"[\w.]@[\w.]|https?://|www\.",
-    "table": r"\w \| \w",
+    "legal": ("license", "licence", "copyright", "all rights reserved"),
+    "contact": ("@", "http://", "https://", "www."),
+    "table": (" | ",),
 }
 
 
-def topic_of(text: Column, topics: dict[str, str] | None = None) -> Column:
-    """The first topic whose pattern occurs in the text, else ``prose``."""
-    rules = (topics or TOPICS).items()
-    return reduce(lambda rest, rule: F.when(text.rlike(rule[1]), rule[0]).otherwise(rest),
-                  reversed(rules), F.lit("prose"))
+def topic_of(text: Column, topics: dict[str, tuple[str, ...]] | None = None) -> Column:
+    """The first topic with a string that occurs in the text, else ``prose``."""
+    small = F.lower(text)
+    rules = [(name, reduce(Column.__or__, [F.contains(small, F.lit(s)) for s in strings]))
+             for name, strings in (topics or TOPICS).items()]
+    return reduce(lambda rest, rule: F.when(rule[1], rule[0]).otherwise(rest), reversed(rules), F.lit("prose"))
 
 
 def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
