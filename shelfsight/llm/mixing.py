@@ -14,6 +14,9 @@ from shelfsight.operators.joins import attach
 TOLERANCE = 1e-3
 ROUNDS = 30
 ROUNDS_PER_TABLE = 5
+# Share of the sample's weight that combinations too small for their targets may
+# lack.  Without it, a few rare rows would decide how much of a corpus stays.
+SHORTFALL = 0.01
 # Topics by tell-tale strings, in lower case; the first topic that has one in the text counts.
 TOPICS = {
     "legal": ("license", "licence", "copyright", "all rights reserved"),
@@ -71,15 +74,32 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return out.drop(*[f"_{c}" for c in targets])
 
 
+def sampling_rates(cells: DataFrame, shortfall: float = SHORTFALL) -> DataFrame:
+    """Add ``probability`` to raked ``cells``: the largest rates that still meet the targets.
+
+    A common scale turns ``fitted`` into the weight to keep; a cell that has less
+    stays whole.  What such cells lack together is at most ``shortfall`` of all
+    fitted weight.  As the cells that must grow the most lack the most, it is
+    enough that each run of them, from the first on, keeps within this bound.
+    """
+    total, ahead = Window.partitionBy(), Window.orderBy(F.desc("ratio")).rowsBetween(Window.unboundedPreceding, 0)
+    wanted = F.sum("fitted").over(ahead) - shortfall * F.sum("fitted").over(total)
+    return (cells.withColumn("ratio", F.col("fitted") / F.col("weight"))
+            .withColumns({"wanted": wanted, "present": F.sum("weight").over(ahead)})
+            .withColumn("scale", F.min(F.when(F.col("wanted") > 0, F.col("present") / F.col("wanted"))).over(total))
+            .withColumn("probability", F.least(F.lit(1.0), F.col("ratio") * F.coalesce("scale", F.lit(0.0))))
+            .drop("ratio", "wanted", "present", "scale"))
+
+
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame | float], seed: int = 0) -> DataFrame:
     """Sample ``docs`` so that its ``weight`` follows the target shares.
 
     ``targets`` maps a column to a table of shares (the column and ``target``)
     or to the power for ``tempered``.  Adds ``probability``, the calibrated
-    chance of each row; it is 1 in the combination that must grow the most, so
-    as many documents stay as the targets allow.  The draw is a hash of doc_id,
-    text and ``seed``: a rerun keeps the same rows, and repeated rows share
-    their fate.  Null column values are a group of their own; a null weight
+    chance of each row.  As many documents stay as the targets allow: rare
+    combinations stay whole, and what they lack of their targets is at most
+    ``SHORTFALL`` of the sample.  The draw is a hash of doc_id, text and
+    ``seed``: a rerun keeps the same rows, and repeated rows share their fate.  Null column values are a group of their own; a null weight
     counts as 0, and a combination without any weight is kept.  An empty table gives an empty result.
     """
     columns = list(targets)
@@ -87,9 +107,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame | float], seed:
     cells = save(weighted.groupBy(*columns).agg(F.sum("weight").cast("double").alias("weight"))
                  .where("weight > 0"), "mixture")
     tables = {c: tempered(cells, c, t) if isinstance(t, (int, float)) else t for c, t in targets.items()}
-    ratio = F.col("fitted") / F.col("weight")
-    rates = save(rake(cells, tables)
-                 .select(*columns, (ratio / F.max(ratio).over(Window.partitionBy())).alias("probability")), "rates")
+    rates = save(sampling_rates(rake(cells, tables)).select(*columns, "probability"), "rates")
     drawn = F.xxhash64(F.lit(seed), "doc_id", "text") / F.lit(2.0 ** 64) + 0.5
     return (attach(weighted, rates, columns, "left")
             .withColumn("probability", F.coalesce("probability", F.lit(1.0)))

@@ -233,6 +233,18 @@ def test_mixing_meets_the_targets(spark, no_docs):
     assert mixing.mix_documents(empty, targets).count() == 0
 
 
+def test_rare_rows_hardly_change_how_much_is_kept(spark):
+    columns = "doc_id long, text string, lang string, source string, weight long"
+    table = [(i, f"t{i}", "de" if i % 4 else "en", "a" if i % 3 else "b", 10) for i in range(20_000)]
+    rare = [(20_000 + i, f"t{i}", None if i % 2 else "xx", "rare" if i % 3 else None, 10) for i in range(6)]
+    targets = {"source": 0.85, "lang": 0.9}
+    kept = [{r.doc_id for r in mixing.mix_documents(spark.createDataFrame(rows, columns), targets).collect()}
+            for rows in (table, table + rare)]
+    assert len(kept[0]) > 0.8 * len(table)
+    assert abs(len(kept[1]) - len(kept[0])) < 0.02 * len(table)
+    assert kept[1] >= {r[0] for r in rare}
+
+
 def test_text_counts(docs, rows):
     from shelfsight.llm.line_crf import LineCrf
     keep_all = LineCrf(np.eye(quality.FEATURES)[0], np.zeros((2, 2)))
