@@ -18,27 +18,42 @@ from shelfsight.llm.shingles import chunks, hashed_words, mix, power_tables
 from shelfsight.llm.storage import save
 
 WINDOW_LINES = 3
-# A line is wrapped before each word whose hash is the lowest among this many
-# words on either side: every nine words on average, never fewer than five.
-WRAP_WORDS = 4
+# A line is wrapped before each word that, with the next one, has the lowest hash
+# among this many words on either side.  A second step does the same between wraps
+# that are far apart.  Wraps are five words apart at least and six or seven on average,
+# so a passage of 50 words holds three whole lines, unless it repeats a few words only.
+WRAP_WORDS, WRAP_STEPS = 4, 2
 PLACE = ["doc", "version", "at"]
 
 
+def _lowest(values: np.ndarray, reach: int) -> np.ndarray:
+    """Where a value is lower than each of the ``reach`` values on either side."""
+    n = len(values) - 2 * reach
+    least = values[:n + reach + 1].copy()
+    for k in range(1, reach):
+        np.minimum(least, values[k:k + len(least)], out=least)
+    middle = values[reach:reach + n]
+    return np.pad((middle < least[:n]) & (middle < least[reach + 1:]), reach)
+
+
 def wrapped_lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and hashes of the words of ``data``, and the first word of each line."""
     starts, words = hashed_words(data)
     n, reach = len(words), WRAP_WORDS
     row = np.cumsum(data == 10)[starts]
-    lowest = np.zeros(n, bool)
-    if n > 2 * reach:
-        middle = words[reach:n - reach]
-        found = row[:n - 2 * reach] == row[2 * reach:]
-        for k in (k for k in range(2 * reach + 1) if k != reach):
-            found &= middle < words[k:k + len(middle)]
-        lowest[reach:n - reach] = found
-    lowest[:1] = True
-    lowest[1:] |= row[1:] != row[:-1]
-    return starts, words, np.flatnonzero(lowest)
+    wraps = np.zeros(n, bool)
+    if n > 2 * reach + 1:
+        pairs = mix(np.append(mix(words[:-1]) + words[1:], words[-1:]))
+        # Only words whose surroundings lie in the same line can start a new one.
+        free = np.zeros(n, bool)
+        free[reach:n - reach - 1] = row[:n - 2 * reach - 1] == row[2 * reach + 1:]
+        for _ in range(WRAP_STEPS):
+            wraps |= _lowest(np.where(free, pairs, np.uint64(2 ** 64 - 1)), reach)
+            before = np.append(0, np.cumsum(wraps))
+            free[reach:n - reach] &= before[2 * reach + 1:] == before[:n - 2 * reach]
+    wraps[:1] = True
+    wraps[1:] |= row[1:] != row[:-1]
+    return starts, words, np.flatnonzero(wraps)
 
 
 def _windows(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:

@@ -339,6 +339,18 @@ def test_passages_inside_lines_stay_once(spark):
     assert all(got[i].n_removed <= 70 for i in range(120))
 
 
+def test_short_passages_inside_lines_stay_once(spark):
+    """Invented passages of 51 to 60 words; each stands in the middle of a line of two documents."""
+    passages = [" ".join(made_up_text(3_000 + n, 51 + n % 10).split()) for n in range(300)]
+    own = [made_up_text(4_000 + i, 60).replace("\n", " ") for i in range(700)]
+    texts = [t[:90 + i % 80] + f" {passages[i % 300]} " + t[90 + i % 80:] if i < 600 else t for i, t in enumerate(own)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert all(got[i].text == texts[i] for i in [*range(300), *range(600, 700)])
+    assert sum(got[i].n_removed == 0 for i in range(300, 600)) == 0
+    assert all(got[i].n_removed <= len(passages[i % 300].split()) for i in range(300, 600))
+
+
 def test_pipeline_keeps_whole_documents(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     packed = pipeline.run(spark, sf0001)
