@@ -14,7 +14,7 @@ from shelfsight.llm.jobs import MIXTURE, tokenizer_file, with_topic_and_weight
 from shelfsight.llm.line_dedup import drop_repeated_lines
 from shelfsight.llm.mixing import mix_documents
 from shelfsight.llm.packing import pack_documents
-from shelfsight.llm.quality import MIN_WORDS, judge_documents, train_line_model
+from shelfsight.llm.quality import judge_documents, train_line_model
 from shelfsight.llm.similar_documents import similar_documents
 from shelfsight.llm.storage import save
 from shelfsight.sources.tables import read_table
@@ -29,9 +29,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out repeated passages.  A text that loses some goes where too few words are left."""
+    """Take out repeated passages.  A document goes only where this leaves it without words."""
     return (drop_repeated_lines(docs)
-            .where((F.col("n_removed") == 0) | (F.regexp_count("text", F.lit(r"\S+")) >= MIN_WORDS))
+            .where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .selectExpr("doc_id", "text", "lang", "source",
                         "if(n_removed = 0, n_chars, cast(length(text) as bigint)) as n_chars"))
 

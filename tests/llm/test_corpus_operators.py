@@ -351,6 +351,16 @@ def test_short_passages_inside_lines_stay_once(spark):
     assert all(got[i].n_removed <= len(passages[i % 300].split()) for i in range(300, 600))
 
 
+def test_own_words_stay_after_a_passage_is_removed(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    passage, own = made_up_text(5_000, 90), made_up_text(5_001, 30)
+    texts = [passage, f"{passage}\n{own}", passage, None, "few words"]
+    df = spark.createDataFrame([(i, t, "en", "a", None) for i, t in enumerate(texts)],
+                               "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in pipeline.line_deduplication(spark, df, "").collect()}
+    assert got == {0: passage, 1: own, 3: None, 4: "few words"}
+
+
 def test_pipeline_keeps_whole_documents(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     packed = pipeline.run(spark, sf0001)
