@@ -147,6 +147,15 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return save(joined.select("id", F.coalesce("comp", "id").alias("comp")), "components")
 
 
+def _one_text_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with one row for each of the ``repeated`` ids: its longest text."""
+    size = -F.coalesce(F.length("text"), F.lit(-1))
+    first = F.min(F.struct(size.alias("size"), F.xxhash64("text").alias("digest"), "text")).alias("first")
+    chosen = save(attach(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(first)
+                  .select("doc_id", "first.text"), "chosen-texts")
+    return attach(docs, repeated, ["doc_id"], "left_anti").unionByName(chosen)
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -154,10 +163,21 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = SHINGLE_W
     a Jaccard similarity of at least ``percent`` / 100; ``component_id`` is the
     smallest doc_id reachable by links.  A null or empty text has no shingles
     and links with nothing.  Where a doc_id repeats, its row with the longest
-    text (then the smallest digest) stands for it; rows without a doc_id are
-    left out.  An empty table gives an empty result.
+    text (then the smallest digest) stands for it, and each of its rows gets the
+    same result; rows without a doc_id are left out.  An empty table gives an empty result.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    repeated = save(docs.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("times")).where("times > 1"),
+                    "repeated-ids")
+    if repeated.isEmpty():
+        return _grouped(docs, percent, width)
+    found = attach(_grouped(_one_text_each(docs, repeated.select("doc_id")), percent, width), repeated, ["doc_id"])
+    again = F.explode(F.array_repeat(F.lit(0), F.coalesce("times", F.lit(1))))
+    return found.select("doc_id", "n_shingles", "component_id", again.alias("copy")).drop("copy")
+
+
+def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The result of ``similar_documents`` for ``docs`` (doc_id, text) without repeated ids."""
     rows = save(_rows(docs, _frequencies(docs, width), percent, width), "incidence")
     same = ["n", "digest_a", "digest_b"]
     heads = save(rows.where("n > 0").groupBy(*same)

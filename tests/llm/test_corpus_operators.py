@@ -173,6 +173,14 @@ def test_similar_documents_equals_brute_force(docs, no_docs, rows):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_longest_text_stands_for_a_repeated_id(spark):
+    a, b, c = (made_up_text(2_000 + i, 90 + 15 * i) for i in range(3))
+    table = [(1, a), (2, b), (2, a), (3, a), (4, b), (5, c), (5, None), (5, c)]
+    got = similar_documents(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [
+        (1, 86, 1), (2, 101, 2), (2, 101, 2), (3, 86, 1), (4, 101, 2), (5, 116, 5), (5, 116, 5), (5, 116, 5)]
+
+
 def bound(lengths: list[int], capacity: int) -> int:
     return packing.fewest_bins(np.bincount(lengths, minlength=capacity + 1))
 
