@@ -37,9 +37,12 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones: that with the smallest doc_id."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one document of each group of similar ones: that with the smallest doc_id.
+
+    Documents without a doc_id are in no group and stay.
+    """
+    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -369,6 +369,15 @@ def test_own_words_stay_after_a_passage_is_removed(spark):
     assert got == {0: passage, 1: own, 3: None, 4: "few words"}
 
 
+def test_documents_without_an_id_pass_near_duplicates(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    table = [(1, made_up_text(1)), (2, made_up_text(1)), (None, made_up_text(2)), (None, made_up_text(3))]
+    df = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in table],
+                               "doc_id long, text string, lang string, source string, n_chars long")
+    got = pipeline.near_duplicates(spark, df, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(table[:1] + table[2:])
+
+
 def test_pipeline_keeps_whole_documents(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     packed = pipeline.run(spark, sf0001)
