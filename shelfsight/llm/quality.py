@@ -16,8 +16,8 @@ from shelfsight.llm.line_crf import LineCrf, train
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
 MIN_WORDS = 50
-# Labelled documents that the line model is fitted on, and the longest of them
-# in lines.  Both bound what training collects.
+# Labelled documents that the line model is fitted on.  They are read in stretches
+# of so many lines, two a document on average at most: this bounds what training collects.
 TRAIN_DOCUMENTS = 2_000
 TRAIN_LINES = 60
 # Share of words in content lines from which a document is kept.
@@ -73,20 +73,25 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_
 
     Every line of a good document (``quality`` 1) counts as content, every line
     of a bad one as boilerplate.  Tasks read the texts; only line features of
-    the bounded sample reach the driver.
+    the bounded sample reach the driver.  Long documents are fitted in stretches;
+    should there be too many, the last ones of the longest documents go first.
+    Without any documents there is nothing to judge, and the model is blank.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [(q, read_lines(t)[1]) for q, t in zip(b["quality"], b["text"])]
-            yield pd.DataFrame([(q, x.ravel().tolist()) for q, x in found if 0 < len(x) <= TRAIN_LINES],
-                               columns=["quality", "features"])
+            yield pd.DataFrame([(q, at, x[at:at + TRAIN_LINES].ravel().tolist())
+                                for q, x in found for at in range(0, len(x), TRAIN_LINES)],
+                               columns=["quality", "at", "features"])
 
     sample = (labels.where("quality is not null and doc_id is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
     rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .mapInPandas(read, "quality int, features array<double>")
-            .orderBy("quality", "features").limit(documents).collect())
+            .mapInPandas(read, "quality int, at int, features array<double>")
+            .orderBy("at", F.xxhash64("features"), "quality").limit(2 * documents).collect())
+    if not rows and docs.isEmpty():
+        return LineCrf(np.zeros(FEATURES), np.zeros((2, 2)))
     return train([(x := np.reshape(r["features"], (-1, FEATURES)), np.full(len(x), r["quality"]))
                   for r in rows])
 

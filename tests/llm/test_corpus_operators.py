@@ -279,6 +279,17 @@ def test_line_model_on_held_out_documents(spark, sf001):
     assert sum(good) >= 0.97 * len(good) and sum(bad) <= 0.4 * len(bad)
 
 
+def test_line_model_learns_from_long_documents(spark, no_docs):
+    """Invented documents of 150 lines: sentences, or short shouted lines."""
+    good = [made_up_text(6_000 + i, 2_250).replace("\n", ".\n") for i in range(8)]
+    bad = ["\n".join(made_up_text(7_000 + i, 300).upper().split()[::2]) for i in range(8)]
+    df = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 8)) for i in range(16)], "doc_id long, quality int")
+    model = quality.train_line_model(df.where("doc_id % 2 = 0"), labels)
+    assert {r.doc_id for r in quality.judge_documents(df, model).where("kept").collect()} == set(range(8))
+    assert quality.judge_documents(no_docs, quality.train_line_model(no_docs, labels)).count() == 0
+
+
 def test_viterbi_finds_the_best_path():
     r = np.random.default_rng(3)
     x = [(r.normal(size=(6, 3)), r.integers(0, 2, 6)) for _ in range(40)]
