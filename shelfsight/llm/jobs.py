@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfsight.llm import (chat, exact_topk, line_dedup, mixing, packing, quality, sharding,
                              web_archives)
+from shelfsight.llm.hard_negatives import hard_negatives, labelled_vectors
+from shelfsight.llm.periodic_runs import periodic_runs
 from shelfsight.llm.similar_documents import similar_documents
+from shelfsight.llm.simhash import fingerprint_groups
 from shelfsight.llm.storage import new_dir, save
 from shelfsight.llm.token_counts import token_counts
 from shelfsight.sources.tables import read_table
@@ -106,3 +109,34 @@ def archived_pages(spark: SparkSession, arc_dir: str) -> DataFrame:
     web_archives.convert_arc(spark, arc_dir, warc_dir, "X-Page-Id")
     return web_archives.read_warc(spark, warc_dir, "X-Page-Id").select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: the number of periodic runs, the one with most repeats, and digests
+    of all runs and of the text with each run cut to its first period."""
+    runs = periodic_runs(docs).select(
+        "doc_id", "runs", F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+    def by_repeats(a, b):
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        return (F.when(left != right, F.when(left > right, -1).otherwise(1))
+                .when(a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1))
+                .otherwise(F.signum(a["period"] - b["period"]).cast("int")))
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (runs.withColumn("best", F.get(F.array_sort("runs", by_repeats), F.lit(0)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), "collapsed_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's 64-bit fingerprint and the group it belongs to by small differences."""
+    found = fingerprint_groups(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for each of its five nearest positives."""
+    vectors = labelled_vectors(embeddings, "vec_id", "embedding", "label")
+    return hard_negatives(vectors, vectors.where("id % 100 = 0"))
