@@ -1,4 +1,4 @@
-"""Run a job by name: ``python -m shelfsight.cli <job> <tables_dir> [--show N]``.
+"""Run a job by name: ``python -m shelfsight.cli <job> <tables_dir> [--show N] [--horizon N]``.
 
 The job reads the warehouse tables in ``tables_dir`` and prints its first rows;
 jobs that persist tables write them below the session's ``spark.checkpoint.dir``.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from shelfsight.jobs import backtest, exchange, ledger, model, panel, requests, split
+from shelfsight.jobs import backtest, exchange, ledger, model, monitoring, panel, requests, split
 from shelfsight.session import build_session
 
 JOBS = {
@@ -55,6 +55,7 @@ JOBS = {
     "confusion_matrix": backtest.confusion_matrix,
     "holdout_metrics_report": backtest.holdout_metrics_report,
     "metrics_by_store": backtest.metrics_by_store,
+    "choose_decision_threshold": backtest.choose_decision_threshold,
     # scoring requests
     "parse_requests": requests.parse_requests, "align_features": requests.align_features,
     "request_validation_report": requests.request_validation_report,
@@ -67,20 +68,33 @@ JOBS = {
     "score_latest_panel": model.score_latest_panel, "model_roundtrip": model.model_roundtrip,
     "score_requests_batch": model.score_requests_batch,
     "score_requests_stream": model.score_requests_stream,
+    "explain_latest_scores": model.explain_latest_scores,
+    "score_completed_requests": model.score_completed_requests,
+    # watching the model
+    "walk_forward_backtest": monitoring.walk_forward_backtest,
+    "feature_drift_by_month": monitoring.feature_drift_by_month,
+    "served_score_quality": monitoring.served_score_quality,
     # CSV exchange
     "panel_csv_export": exchange.panel_csv_export,
 }
 
 
+TRAINING_JOBS = ("train_stockout_model", "forward_label_model")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--horizon", type=int, help="label horizon in rows, for jobs that train a model")
     args = parser.parse_args(argv)
+    settings = {} if args.horizon is None else {"horizon": args.horizon}
+    if settings and args.job not in TRAINING_JOBS:
+        parser.error(f"--horizon goes with {', '.join(TRAINING_JOBS)}")
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.tables_dir).show(args.show, truncate=False)
+    JOBS[args.job](spark, args.tables_dir, **settings).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

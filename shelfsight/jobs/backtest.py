@@ -23,10 +23,8 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC AUC per run from a 65,536-cell score grid: one small aggregate."""
-    m = M.ranking_metrics(read_holdout_scores(spark, tables_dir), groups=RUN, threshold=None,
-                          exact=False)
-    return m.select(*RUN, "positives", "negatives", "roc_auc")
+    """ROC AUC per run to within 0.005, from counts per score bucket."""
+    return M.approx_roc_auc(read_holdout_scores(spark, tables_dir), groups=RUN)
 
 
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +54,8 @@ def metrics_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = [*RUN, "store_id"]
     m = M.ranking_metrics(read_holdout_scores(spark, tables_dir), groups=groups)
     return m.select(*groups, "rows", "positives", "roc_auc", "pr_auc", "tn", "fp", "fn", "tp")
+
+
+def choose_decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability threshold with the best F1 per run, beside the F1 at one half."""
+    return M.best_threshold(read_holdout_scores(spark, tables_dir), RUN).withColumnRenamed("f1_at_usual", "f1_at_half")

@@ -6,10 +6,10 @@ for the positive class at an inclusive threshold, 0 when a denominator is 0.
 
 Ranking metrics need running sums in descending score order.  One window over
 a whole group would run on a single task, so the sums are built in two levels:
-scores are first counted per distinct value, values are cut into fixed score
-buckets, a running sum over the small bucket table gives each bucket's offset,
-and running sums inside each bucket finish the job.  Every window partition is
-bounded by the bucket count or by one bucket's distinct scores.
+scores are first counted per distinct value, values are cut into score buckets, a
+running sum over the small bucket table gives each bucket's offset, and running
+sums inside each bucket finish the job.  Buckets have equal widths in log-odds,
+so scores crowded near 0 or 1, as for rare events, spread over many of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from shelfsight.schema import DEFAULT_THRESHOLD
 
-SCORE_BUCKETS = 1 << 16
+# Buckets for each unit of log-odds: none is wider than 1/16,384 of the score range.
+LOG_ODDS_BUCKETS = 1 << 12
+# Largest error of an approximate area under the ROC curve.
+AUC_ERROR = 0.005
 
 
 def threshold_decision(score: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Column:
@@ -28,9 +31,10 @@ def threshold_decision(score: Column | str, threshold: float = DEFAULT_THRESHOLD
     return (s >= F.lit(threshold)).cast("int")
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    clipped = F.least(F.greatest(score.cast("double"), F.lit(0.0)), F.lit(1.0))
-    return F.least(F.floor(clipped * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+def _bucket(score: Column) -> Column:
+    """The score's bucket: higher scores never have lower buckets."""
+    inside = F.least(F.greatest(score.cast("double"), F.lit(1e-300)), F.lit(1 - 2.0 ** -53))
+    return F.floor((F.ln(inside) - F.log1p(-inside)) * F.lit(LOG_ODDS_BUCKETS)).cast("int")
 
 
 def _counted(df: DataFrame, score: Column, label: str, groups: list[str], hit: Column) -> DataFrame:
@@ -41,14 +45,14 @@ def _counted(df: DataFrame, score: Column, label: str, groups: list[str], hit: C
         F.count_if(pos & hit).alias("_hit_pos"), F.count_if(neg & hit).alias("_hit_neg"))
 
 
-def _cumulative(counted: DataFrame, groups: list[str], buckets: int, exact: bool) -> DataFrame:
+def _cumulative(counted: DataFrame, groups: list[str], exact: bool) -> DataFrame:
     """Add ``_tp``/``_fp``: positives/negatives scoring at or above each score."""
     if not exact:
         w = Window.partitionBy(*groups).orderBy(F.desc("_s")).rowsBetween(
             Window.unboundedPreceding, 0)
         return counted.select("*", F.sum("_pos").over(w).alias("_tp"),
                               F.sum("_neg").over(w).alias("_fp"))
-    keyed = counted.withColumn("_b", _bucket(F.col("_s"), buckets))
+    keyed = counted.withColumn("_b", _bucket(F.col("_s")))
     per_bucket = keyed.groupBy(*groups, "_b").agg(F.sum("_pos").alias("_bp"),
                                                    F.sum("_neg").alias("_bn"))
     above = Window.partitionBy(*groups).orderBy(F.desc("_b")).rowsBetween(
@@ -84,27 +88,67 @@ def _report(cum: DataFrame, groups: list[str], confusion: bool) -> DataFrame:
                  (p * n - F.col("_a") + F.lit(0.5) * F.col("_b2")) / (p * n))
     ap = F.when(F.col("positives") > 0, F.col("_ap") / p)
     out = out.withColumn("rows", F.col("positives") + F.col("negatives")) \
-             .withColumn("roc_auc", auc).withColumn("pr_auc", ap)
+             .withColumn("roc_auc", auc).withColumn("pr_auc", ap) \
+             .withColumn("_tied", F.try_divide(F.lit(0.5) * F.col("_b2"), p * n))
     return out.drop("_a", "_b2", "_ap")
 
 
 def ranking_metrics(df: DataFrame, score: str = "p", label: str = "label", groups=(),
-                    threshold: float | None = DEFAULT_THRESHOLD, exact: bool = True,
-                    buckets: int = SCORE_BUCKETS) -> DataFrame:
+                    threshold: float | None = DEFAULT_THRESHOLD) -> DataFrame:
     """Per group: rows, positives, negatives, ``roc_auc``, ``pr_auc`` and, with a
-    threshold, the confusion counts ``tn``, ``fp``, ``fn``, ``tp``.
+    threshold, the confusion counts ``tn``, ``fp``, ``fn``, ``tp``."""
+    groups = list(groups)
+    s = F.col(score).cast("double")
+    hit = F.lit(False) if threshold is None else s >= F.lit(threshold)
+    counted = _counted(df, s, label, groups, hit)
+    return _report(_cumulative(counted, groups, True), groups, threshold is not None).drop("_tied")
+
 
-    ``exact=False`` counts scores on a fixed grid of ``buckets`` cells over
-    [0, 1] and treats scores in one cell as tied: one small aggregate instead of
-    a pass over every distinct score, exact whenever no cell holds two distinct
-    scores (for example scores rounded to three decimals).
+def approx_roc_auc(df: DataFrame, score: str = "p", label: str = "label", groups=(),
+                   max_error: float = AUC_ERROR) -> DataFrame:
+    """Per group: exact ``positives`` and ``negatives``, and ``roc_auc`` within ``max_error``.
+
+    Scores of one bucket count as tied: one small aggregate instead of a pass over
+    every distinct score.  The error is at most half the share of positive-negative
+    pairs inside buckets, which the same aggregate tells.  Should that exceed
+    ``max_error`` for any group, the exact areas are worked out instead.
     """
     groups = list(groups)
+    counted = _counted(df, _bucket(F.col(score)), label, groups, F.lit(False))
+    rough = _report(_cumulative(counted, groups, False), groups, False)
+    worst = rough.agg(F.max("_tied")).first()[0]
+    found = rough if worst is None or worst <= max_error else ranking_metrics(df, score, label, groups, None)
+    return found.select(*groups, "positives", "negatives", "roc_auc")
+
+
+def best_threshold(df: DataFrame, groups: list[str], score: str = "p", label: str = "label",
+                   usual: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per group: the score which, as an inclusive threshold, gives the highest F1.
+
+    Adds ``precision``, ``recall`` and ``f1`` at that ``threshold`` and
+    ``f1_at_usual``.  Of equally good scores the highest wins.  A group without
+    positives has no threshold; its ``f1_at_usual`` is 0.  Every score is tried,
+    with running counts that spread over buckets.
+    """
     s = F.col(score).cast("double")
-    key = s if exact else _bucket(s, buckets)
-    hit = F.lit(False) if threshold is None else s >= F.lit(threshold)
-    counted = _counted(df, key, label, groups, hit)
-    return _report(_cumulative(counted, groups, buckets, exact), groups, threshold is not None)
+    counted = _counted(df, s, label, groups, s >= F.lit(usual))
+    totals = counted.groupBy(*groups).agg(F.sum("_pos").alias("_p"), F.sum("_hit_pos").alias("_up"),
+                                          F.sum("_hit_neg").alias("_un"))
+    tried = _cumulative(counted, groups, True).select(*groups, "_s", "_tp", "_fp").join(totals, groups)
+
+    def f1(tp: Column, fp: Column) -> Column:
+        return _safe(2 * tp, tp + fp + F.col("_p"))
+
+    best = F.max(F.struct(f1(F.col("_tp"), F.col("_fp")).alias("f1"), "_s", "_tp", "_fp")).alias("_best")
+    usual_f1 = F.first(f1(F.col("_up"), F.col("_un"))).alias("f1_at_usual")
+    found = tried.groupBy(*groups).agg(best, usual_f1, F.first("_p").alias("_p"))
+
+    def given(value: Column) -> Column:
+        return F.when(F.col("_p") > 0, value)
+
+    tp, fp = F.col("_best._tp"), F.col("_best._fp")
+    return found.select(*groups, given(F.col("_best._s")).alias("threshold"), given(_safe(tp, tp + fp)).alias("precision"),
+                        given(_safe(tp, F.col("_p"))).alias("recall"), given(F.col("_best.f1")).alias("f1"), "f1_at_usual")
 
 
 def confusion_counts(df: DataFrame, score: str = "p", label: str = "label", groups=(),

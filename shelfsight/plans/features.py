@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.calendar import day_of_week, iso_week, month_of
-from shelfsight.functions.numeric import days_of_cover
+from shelfsight.functions.numeric import days_of_cover, is_numeric
 from shelfsight.operators.aggregates import add_group_means
 from shelfsight.operators.joins import key_count
 from shelfsight.operators.labels import CODED, stockout_label
@@ -54,14 +54,18 @@ def label_and_features(panel: DataFrame, horizon: int = DEFAULT_HORIZON, keys=SE
 
 
 def build_feature_table(raw_panel: DataFrame, horizon: int = DEFAULT_HORIZON,
-                        keys=SERIES_KEYS, date_col: str = DATE_COL, mode: str = CODED) -> DataFrame:
+                        keys=SERIES_KEYS, date_col: str = DATE_COL, mode: str = CODED,
+                        extra_columns: bool = False) -> DataFrame:
     """Raw panel in, one labelled feature row per distinct (series, date) out.
 
     ``mode`` names the label rule, coded or forward; features don't depend on it.
-    Fails when the date column or another panel column is missing.
+    With ``extra_columns`` further numeric columns stay, each in its place; others
+    are left out.  Fails when the date column or another panel column is missing.
     """
     require_columns(raw_panel, PANEL_COLUMNS, "the feature table")
-    panel = panel_rows(raw_panel.select(*PANEL_COLUMNS), date_col)
+    kept = [f.name for f in raw_panel.schema if f.name in PANEL_COLUMNS or is_numeric(f.dataType)] \
+        if extra_columns else PANEL_COLUMNS
+    panel = panel_rows(raw_panel.select(*kept), date_col)
     stores = key_count(raw_panel, [keys[0]])
     return label_and_features(panel, horizon, keys, date_col, stores, mode)
 

@@ -10,8 +10,12 @@ round so far (or at 1,000), and the kept model has the best round's trees.
 Per-round scores come from the trees themselves.  The model's ``leafCol``
 gives each row's leaf in every tree; joined with the leaf values of the
 saved model (a table bounded by rounds x leaves, so broadcast-safe) and
-summed over trees in order, they give every prefix ensemble's margin.  The
-kept model is the fitted one cut after its best round.
+summed over trees in order, they give every prefix ensemble's margin.
+Ranking all validation rows again for every round would shuffle rows x rounds.
+Instead each task counts its rows per round on a grid of scores; the summed
+counts bound every round's AUC, and only rounds whose bounds leave the best one
+open are ranked exactly.  The kept model is the fitted one cut after its best
+round.
 
 A tree costs a few Spark jobs however few rows it sees, and the more rows it
 sees, the more trees pass before the rule fires.  ``FIT_ROWS`` bounds the rows
@@ -20,8 +24,11 @@ that trees are fitted on; every validation row takes part in choosing the round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -42,6 +49,10 @@ BUDGET_GROWTH = 3
 FIRST_BUDGET = 150
 # Training rows that trees are fitted on, drawn by a hash of the row's key.
 FIT_ROWS = 1_500
+# Grid on which scores are counted: cells over margins from -GRID_REACH to GRID_REACH.
+GRID_CELLS, GRID_REACH = 2_048, 4.0
+# Rows whose margins a task holds at once.
+GRID_ROWS = 1_024
 
 # Tree settings.  Learning rate, round budget, objective and seed are fixed by
 # the job; depth 5 bounds a tree at 32 leaves, 20 rows per leaf at least, each
@@ -52,11 +63,19 @@ GBT_PARAMS = dict(lossType="logistic", stepSize=0.05, maxDepth=5, maxBins=32,
                   seed=42, checkpointInterval=10)
 
 
+def training_settings(**overrides) -> dict:
+    """All settings that decide what is trained, for telling stored models apart."""
+    return {**GBT_PARAMS, "max_rounds": MAX_ROUNDS, "patience": PATIENCE, "first_budget": FIRST_BUDGET,
+            "fit_rows": FIT_ROWS, **overrides}
+
+
 def make_pipeline(features=FEATURES, rounds: int = MAX_ROUNDS, leaf_col: str | None = None,
-                  **overrides) -> Pipeline:
+                  params: dict | None = None, **overrides) -> Pipeline:
+    """Assembler and classifier.  ``params`` replaces ``GBT_PARAMS`` as a whole: what it
+    leaves out has MLlib's default.  ``overrides`` change single settings of either."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features",
                                 handleInvalid="error")
-    params = {**GBT_PARAMS, **overrides, "maxIter": rounds}
+    params = {**(GBT_PARAMS if params is None else params), **overrides, "maxIter": rounds}
     gbt = GBTClassifier(labelCol="label", featuresCol="features", **params)
     if leaf_col:
         gbt.setLeafCol(leaf_col)
@@ -208,18 +227,119 @@ def stopping_point(curve: list[tuple[int, float]], patience: int = PATIENCE,
     return None, best_round, best_auc
 
 
+def auc_bounds(model: PipelineModel, values: DataFrame, df: DataFrame) -> list[tuple[int, float, float]]:
+    """(round, lowest, highest) possible ROC AUC on ``df`` of every prefix ensemble.
+
+    Scores in one cell of the grid may stand in any order, so half of their
+    positive-negative pairs is the doubt.  A task sends one row per round and
+    filled cell, however many rows it scores.  NaN bounds: a class is missing.
+    """
+    gbt = gbt_stage(model)
+    worth = np.zeros((gbt.getNumTrees, max(1, 1 << gbt.getOrDefault("maxDepth"))))
+    for leaf in values.collect():
+        worth[leaf["tree"], leaf["leaf"]] = leaf["value"]
+    trees = np.arange(len(worth))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros((2, len(worth) * GRID_CELLS), np.int64)
+        for b in batches:
+            for at in range(0, len(b), GRID_ROWS):
+                leaves = np.stack(b["leaves"][at:at + GRID_ROWS]).astype(int)
+                margins = np.cumsum(worth[trees, leaves], axis=1)
+                cells = np.clip((margins / GRID_REACH + 1) * GRID_CELLS / 2, 0, GRID_CELLS - 1).astype(int)
+                cells += trees * GRID_CELLS
+                for label in (0, 1):
+                    own = cells[b["label"][at:at + GRID_ROWS].to_numpy() == label]
+                    seen[label] += np.bincount(own.ravel(), minlength=seen.shape[1])
+        filled = np.flatnonzero(seen.any(axis=0))
+        yield pd.DataFrame({"round": filled // GRID_CELLS + 1, "cell": filled % GRID_CELLS,
+                            "neg": seen[0][filled], "pos": seen[1][filled]})
+
+    def bound(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values("cell")
+        pos, neg = cells["pos"].to_numpy(float), cells["neg"].to_numpy(float)
+        pairs = pos.sum() * neg.sum()
+        below = np.cumsum(neg) - neg
+        surely, unsure = (pos @ below, pos @ neg) if pairs else (np.nan, np.nan)
+        return pd.DataFrame({"round": [key[0]], "low": [surely / (pairs or 1)], "high": [(surely + unsure) / (pairs or 1)]})
+
+    leaves = vector_to_array(F.col(gbt.getLeafCol())).alias("leaves")
+    counts = (model.transform(df.select("label", *model_features(model))).select("label", leaves)
+              .mapInPandas(count, "round int, cell int, neg long, pos long")
+              .groupBy("round", "cell").agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos")))
+    rows = counts.groupBy("round").applyInPandas(bound, "round int, low double, high double").collect()
+    return sorted((r["round"], r["low"], r["high"]) for r in rows)
+
+
+def surely_reached(bounds: list[tuple[int, float, float]], best_round: int, patience: int) -> bool:
+    """Whether the bounds prove that training does not stop before ``best_round``.
+
+    It can't if rounds that surely beat all before them follow each other within
+    the patience, up to the best one.
+    """
+    last, beaten = bounds[0][0], float("-inf")
+    for rnd, low, high in bounds:
+        if (low > beaten or rnd == best_round) and rnd - last > patience:
+            return False
+        if rnd == best_round:
+            break
+        if low > beaten:
+            last = rnd
+        beaten = max(beaten, high)
+    return True
+
+
+def choose_round(model: PipelineModel, values: DataFrame, valid: DataFrame, id_cols: list[str],
+                 patience: int = PATIENCE, max_rounds: int = MAX_ROUNDS) -> tuple[int | None, int, float]:
+    """What ``stopping_point`` says of the exact AUC of every round, from as few exact ones as needed."""
+    bounds = auc_bounds(model, values, valid)
+    exact: dict[int, float] = {}
+
+    def rank(rounds: list[int]) -> None:
+        missing = [r for r in rounds if r not in exact]
+        if missing:
+            found = auc_by_round(round_margins(model, values, valid, id_cols, missing)).collect()
+            exact.update((r["round"], r["auc"]) for r in found)
+
+    if not bounds or np.isnan(bounds[0][1]):
+        return stopping_point([(r, None) for r, _, _ in bounds], patience, max_rounds)
+    best = stopping_point([(r, (low + high) / 2) for r, low, high in bounds], patience, max_rounds)[1]
+    while True:
+        reach = [b for b in bounds if b[0] <= best + patience]
+        top = max(low for _, low, _ in reach)
+        rank([r for r, _, high in reach if high >= top])
+        again = min((r for r, _, high in reach if high >= top), key=lambda r: (-exact[r], r))
+        if again == best:
+            break
+        best = again
+    if not surely_reached(bounds, best, patience):
+        rank([r for r, _, _ in bounds])
+        return stopping_point(sorted(exact.items()), patience, max_rounds)
+    last = min(best + patience, max_rounds)
+    return (last if last <= bounds[-1][0] else None), best, exact[best]
+
+
 @dataclass
 class TrainingRun:
     model: PipelineModel
     features: list[str]
     rounds_trained: int
     best_round: int
-    best_valid_auc: float
-    curve: DataFrame
+    best_valid_auc: float | None = None
+    curve: DataFrame | None = None
+
+
+def train_all_rounds(train: DataFrame, features=FEATURES, id_cols=("store_id", "item_id", "date"),
+                     rounds: int = MAX_ROUNDS, fit_rows: int = FIT_ROWS, **overrides) -> TrainingRun:
+    """Fit ``rounds`` rounds without validation data, so without early stopping."""
+    sample = fit_sample(train, list(id_cols), fit_rows).cache()
+    model = make_pipeline(features, rounds, **overrides).fit(sample)
+    sample.unpersist()
+    return TrainingRun(model, list(features), rounds, rounds)
 
 
 def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: DataFrame,
-                              work_dir: str, curve_path: str, features=FEATURES,
+                              work_dir: str, curve_path: str | None, features=FEATURES,
                               id_cols=("store_id", "item_id", "date"),
                               max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
                               first_budget: int = FIRST_BUDGET, curve_every: int = CURVE_EVERY,
@@ -230,7 +350,8 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
     ``first_budget`` rounds; budgets grow threefold until the stopping rule
     fires inside one.  The kept model is the fitted one, cut after its best
     round.  ``curve`` (written to ``curve_path``)
-    holds the training and validation AUC at every ``curve_every`` rounds.
+    holds the training and validation AUC at every ``curve_every`` rounds; without
+    a path there is none.
     """
     features, id_cols = list(features), list(id_cols)
     budget = min(first_budget, max_rounds)
@@ -240,21 +361,24 @@ def train_with_early_stopping(spark: SparkSession, train: DataFrame, valid: Data
     while True:
         model = make_pipeline(features, budget, leaf_col="leaf", **overrides).fit(sample)
         values = leaf_values(spark, gbt_stage(model), f"{work_dir}/candidate_trees")
-        valid_curve = auc_by_round(round_margins(model, values, valid, id_cols))
-        points = [(r.round, r.auc) for r in valid_curve.collect()]
-        stopped, best_round, best_auc = stopping_point(points, patience, max_rounds)
+        stopped, best_round, best_auc = choose_round(model, values, valid, id_cols, patience, max_rounds)
         if stopped is not None or budget >= max_rounds:
             rounds_trained = stopped if stopped is not None else budget
             break
         budget = min(BUDGET_GROWTH * budget, max_rounds)
+    kept = first_rounds(model, best_round)
+    if curve_path is None:
+        return TrainingRun(kept, features, rounds_trained, best_round, best_auc)
     listed = list(range(curve_every, rounds_trained + 1, curve_every))
-    train_curve = auc_by_round(round_margins(model, values, train, id_cols, listed)) \
-        .withColumnRenamed("auc", "train_auc")
-    curve = (train_curve.join(valid_curve.withColumnRenamed("auc", "valid_auc"), "round")
-             .select(F.col("round").cast("int"), "train_auc", "valid_auc"))
+    curve = spark.createDataFrame([], "round int, train_auc double, valid_auc double")
+    if listed:
+        train_curve, valid_curve = (
+            auc_by_round(round_margins(model, values, rows, id_cols, listed)).withColumnRenamed("auc", name)
+            for rows, name in ((train, "train_auc"), (valid, "valid_auc")))
+        curve = train_curve.join(valid_curve, "round").select(F.col("round").cast("int"), "train_auc", "valid_auc")
     curve.write.mode("overwrite").parquet(curve_path)
     curve = spark.read.parquet(curve_path)
-    return TrainingRun(first_rounds(model, best_round), features, rounds_trained, best_round, best_auc, curve)
+    return TrainingRun(kept, features, rounds_trained, best_round, best_auc, curve)
 
 
 def decision(prob: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:

@@ -15,7 +15,8 @@ from shelfsight.operators.labels import CODED
 from shelfsight.operators.metrics import metrics_report
 from shelfsight.operators.split import date_cutoff, is_valid_column
 from shelfsight.plans import model as M
-from shelfsight.plans.features import build_feature_table, check_manifest
+from shelfsight.plans.features import build_feature_table, check_manifest, feature_columns
+from shelfsight.schema import DEFAULT_HORIZON
 
 ID_COLS = ["store_id", "item_id", "date"]
 
@@ -39,17 +40,20 @@ def split_metrics(model, table: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def train_stockout_model(spark: SparkSession, raw_panel: DataFrame, out_dir: str,
-                         mode: str = CODED, **overrides) -> DataFrame:
+                         mode: str = CODED, horizon: int = DEFAULT_HORIZON, extra_columns: bool = False,
+                         **overrides) -> DataFrame:
     """Train on the panel with a time split and write the model, curve and metrics.
 
-    ``mode`` names the label rule to learn.  Fails when the date column or another panel column is missing.  Returns the
-    per-split metrics table.
+    ``mode`` names the label rule to learn and ``horizon`` the rows that it looks
+    at.  With ``extra_columns`` every further numeric column of the panel is a
+    feature too.  Fails when the date column or another panel column is missing.
+    Returns the per-split metrics table.
     """
     p = paths(out_dir)
-    table = build_feature_table(raw_panel, mode=mode)
+    table = build_feature_table(raw_panel, horizon, mode=mode, extra_columns=extra_columns)
     table.write.mode("overwrite").parquet(p["feature_table"])
     table = spark.read.parquet(p["feature_table"])
-    features = check_manifest(table)
+    features = feature_columns(table) if extra_columns else check_manifest(table)
     split = with_split(table)
     train = split.where(F.col("split") == "train").drop("split")
     valid = split.where(F.col("split") == "valid").drop("split")

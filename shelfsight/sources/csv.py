@@ -21,18 +21,24 @@ def write_panel_csv(df: DataFrame, path: str, columns: tuple[str, ...] = PANEL_C
 
 
 def read_panel_csv(spark: SparkSession, path: str, date_col: str = DATE_COL,
-                   date_as_text: bool = False) -> DataFrame:
+                   date_as_text: bool = False, file_order: bool = False) -> DataFrame:
     """Read a headered panel CSV, binding columns by header name, never position.
 
     Known panel columns get their types (date as an ISO day); an empty field is
-    NULL.  Other columns stay text and follow the panel columns.  A file without
-    the date column fails.  With ``date_as_text`` the date keeps its ISO text.
+    NULL.  Other columns follow the panel columns, with types taken from all of
+    their values, which costs one more pass over the file.  With ``file_order``
+    all columns stay in the order of the file.  A file without the date column
+    fails.  With ``date_as_text`` the date keeps its ISO text.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True)
+    raw = reader.option("inferSchema", False).csv(path)
     if date_col not in raw.columns:
         raise ValueError(f"expected column '{date_col}' in {path}; found {raw.columns}")
-    known = [c for c in PANEL_COLUMNS if c in raw.columns]
-    typed = [(F.col(c) if date_as_text else parse_iso_date(raw, c)).alias(c) if c == date_col
-             else F.col(c).cast(PANEL_TYPES[c]).alias(c) for c in known]
-    extra = [F.col(c) for c in raw.columns if c not in PANEL_TYPES]
-    return raw.select(*typed, *extra)
+    others = [c for c in raw.columns if c not in PANEL_TYPES]
+    types = dict(PANEL_TYPES)
+    if others:
+        inferred = reader.option("inferSchema", True).csv(path).schema
+        types |= {c: inferred[c].dataType for c in others}
+    order = raw.columns if file_order else [c for c in PANEL_COLUMNS if c in raw.columns] + others
+    return raw.select(*[(F.col(c) if date_as_text else parse_iso_date(raw, c)).alias(c) if c == date_col
+                        else F.col(c).cast(types[c]).alias(c) for c in order])

@@ -18,6 +18,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def panel_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/stock_daily.parquet"
+
+
 def read_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw daily panel ``stock_daily``, date still as ISO text."""
     return read_table(spark, tables_dir, "stock_daily")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsight.jobs.ledger import demand_feed_cover
 from shelfsight.operators.labels import FORWARD, rolling_min_stock, stockout_label
 from shelfsight.operators.ledger import reorder_flag, stock_ledger
-from shelfsight.operators.metrics import confusion_counts, metrics_report, ranking_metrics, with_rates
+from shelfsight.operators.metrics import approx_roc_auc, confusion_counts, metrics_report, with_rates
 from shelfsight.operators.panel import number_by_series
 from shelfsight.operators.quality import stock_flow_breaks, stockout_episodes
 from shelfsight.operators.requests import align_features, parse_requests
@@ -148,9 +148,8 @@ def test_metrics_with_tie_and_threshold_score(spark):
     assert (r.roc_auc, r.pr_auc, r.precision, r.recall, r.f1) == pytest.approx(
         (0.833333, 0.805556, 0.75, 1.0, 0.857143), abs=1e-6)
     assert (r.tn, r.fp, r.fn, r.tp, r.rows, r.positives) == (2, 1, 0, 3, 6, 3)
-    approx = ranking_metrics(df, groups=["run_name"], exact=False).first()
+    approx = approx_roc_auc(df, groups=["run_name"]).first()
     assert approx.roc_auc == pytest.approx(0.833333, abs=1e-6)
-    assert (approx.tn, approx.fp, approx.fn, approx.tp) == (2, 1, 0, 3)
 
 
 def test_metrics_with_one_class(spark):
