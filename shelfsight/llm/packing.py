@@ -28,15 +28,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = word_tokens(tokenizer_path)
-        for b in batches:
-            rows = []
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                ids = table.ids(text or "") + bytes(4)
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+        try:
+            for b in batches:
+                rows = []
+                for doc_id, text in zip(b["doc_id"], b["text"]):
+                    ids = table.ids(text or "") + bytes(4)
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at:at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield out.astype({"doc_id": "Int64"})
+        finally:
+            table.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

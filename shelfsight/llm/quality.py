@@ -20,6 +20,8 @@ MIN_WORDS = 50
 # of so many lines, two a document on average at most: this bounds what training collects.
 TRAIN_DOCUMENTS = 2_000
 TRAIN_LINES = 60
+# Stretches that are joined to one sequence, so that content and boilerplate take turns.
+CHAINED = 3
 # Share of words in content lines from which a document is kept.
 CONTENT_SHARE = 0.5
 FEATURES = 11
@@ -72,10 +74,12 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_
     """Fit the line model on ``documents`` labelled documents, drawn by a hash of their id.
 
     Every line of a good document (``quality`` 1) counts as content, every line
-    of a bad one as boilerplate.  Tasks read the texts; only line features of
-    the bounded sample reach the driver.  Long documents are fitted in stretches;
-    should there be too many, the last ones of the longest documents go first.
-    Without any documents there is nothing to judge, and the model is blank.
+    of a bad one as boilerplate.  Stretches of several documents are chained, or
+    the model would learn that a text never changes between the two.  Tasks read
+    the texts; only line features of the bounded sample reach the driver.  Long
+    documents are fitted in stretches; should there be too many, the last ones of
+    the longest documents go first.  Without labelled lines the model is blank
+    and takes every line for content.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -90,10 +94,11 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_
     rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .mapInPandas(read, "quality int, at int, features array<double>")
             .orderBy("at", F.xxhash64("features"), "quality").limit(2 * documents).collect())
-    if not rows and docs.isEmpty():
+    read_rows = [(x := np.reshape(r["features"], (-1, FEATURES)), np.full(len(x), r["quality"])) for r in rows]
+    if not read_rows:
         return LineCrf(np.zeros(FEATURES), np.zeros((2, 2)))
-    return train([(x := np.reshape(r["features"], (-1, FEATURES)), np.full(len(x), r["quality"]))
-                  for r in rows])
+    chains = [read_rows[at:at + CHAINED] for at in range(0, len(read_rows), CHAINED)]
+    return train([tuple(np.concatenate(part) for part in zip(*chain)) for chain in chains])
 
 
 def judge_documents(docs: DataFrame, model: LineCrf, content_share: float = CONTENT_SHARE) -> DataFrame:
@@ -109,17 +114,18 @@ def judge_documents(docs: DataFrame, model: LineCrf, content_share: float = CONT
              "n_repeat_words": "long", "base_failed": "boolean", "content_share": "double",
              "kept": "boolean"}
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+    def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for column in texts:
             rows = []
-            for text in b["text"]:
+            for text in column:
                 counts, features, sizes = read_lines(text or "")
                 n, repeats = counts["n_words"], counts["n_repeat_words"]
                 failed = n < MIN_WORDS or 100 * repeats > 50 * n
                 share = float(np.dot(model.decode(features), sizes)) / n if n else 0.0
                 rows.append((*counts.values(), failed, share, not failed and share >= content_share))
-            yield pd.concat([b.reset_index(drop=True), pd.DataFrame(rows, columns=list(added))], axis=1)
+            yield pd.DataFrame(rows, columns=list(added))
 
-    own = docs.select(*[c for c in docs.columns if c not in added])
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema]
-    return own.mapInPandas(judge, ", ".join(fields + [f"{k} {v}" for k, v in added.items()]))
+    # Only texts go to Python, and only verdicts come back.
+    verdict = F.pandas_udf(judge, ", ".join(f"{k} {v}" for k, v in added.items()))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    return docs.withColumn("_verdict", verdict("text")).select(*others, "_verdict.*")

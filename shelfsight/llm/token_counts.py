@@ -51,9 +51,12 @@ def encode_misses(docs: DataFrame, tokenizer_path: str, cache_dir: str, text: st
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = word_tokens(tokenizer_path)
-        for batch in batches:
-            yield pd.DataFrame({"content": batch["content"],
-                                "n_tokens": [len(table.ids(t)) // 4 for t in batch["body"]]})
+        try:
+            for batch in batches:
+                yield pd.DataFrame({"content": batch["content"],
+                                    "n_tokens": [len(table.ids(t)) // 4 for t in batch["body"]]})
+        finally:
+            table.forget()
 
     version = tokenizer_version(tokenizer_path)
     distinct = (docs.select(content_digest(text).alias("content"),

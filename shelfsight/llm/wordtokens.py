@@ -1,7 +1,7 @@
 """Token ids of whole texts, encoded once per distinct word.
 
-A tokenizer never merges across a lone space, so a text may be cut before each
-one and its ids are those of its words in order.  Words repeat far more often
+A tokenizer never merges across a space between two visible characters, so a text
+may be cut before each such space and its ids are those of its words in order.  Words repeat far more often
 than texts do, so a worker remembers the ids of the words it has met and asks
 the tokenizer library only for new ones.  The result equals encoding the whole
 text at once.
@@ -16,9 +16,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Before a space that has no space on either side, where runs of spaces occur.
-LONE_SPACE = re.compile(r"(?<! )(?= [^ ])")
-# Words a worker remembers before it starts afresh: about 100 MB.
+# Before a space with no white space of any kind on either side.
+LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c != " "]
+# Words a worker remembers during a task before it starts afresh: about 180 MB.
 REMEMBERED_WORDS = 400_000
 # A space, Latin letters and at most one mark: these skip the tokenizer's own
 # splitting rules, which cost more than its merges.
@@ -31,7 +32,8 @@ BYTE_SIGNS = {byte: 0x100 + n for n, byte in enumerate(_HIDDEN)}
 
 def cut_words(text: str) -> list[str]:
     """Pieces of ``text`` that join to it again and are encoded independently."""
-    if "  " in text or "\0" in text:
+    touching = any(c in text and (c + " " in text or " " + c in text) for c in OTHER_SPACES)
+    if touching or "  " in text or "\0" in text:
         return LONE_SPACE.split(text)
     return text.replace(" ", "\0 ").split("\0")
 
@@ -54,6 +56,10 @@ class WordTokens:
         self.space = probe[0][:-2] if len(probe) == 1 and probe[0].lower().endswith("ab") else None
         self.lower = probe[0].endswith("ab")
 
+    def forget(self) -> None:
+        """Free the words, since workers live on and serve other stages."""
+        self.known, self.older = {}, {}
+
     def _pieces(self, text: str) -> list[str]:
         if self.tokenizer.normalizer is not None:
             text = self.tokenizer.normalizer.normalize_str(text)

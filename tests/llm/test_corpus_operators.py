@@ -60,7 +60,7 @@ def test_word_ids_join_to_the_ids_of_the_text(name):
     path = jobs.tokenizer_file(name)
     table, whole, r = WordTokens(path, capacity=200), Tokenizer.from_file(path), random.Random(3)
     bits = [" ", "  ", "\n", "a", "The", "é", "é", "'s", "'", "12", "!", "<|endoftext|>", "\t", "\xa0", "\0",
-            "中", "🙂", "ß", "İ", "Σ", ",", "\r\n", "\x85", "word"]
+            "中", "🙂", "ß", "İ", "Σ", ",", "\r\n", "\x85", "word", "\u3000", "\x1c", "\u2028"]
     texts = ["".join(r.choices(bits, k=r.randint(0, 14))) for _ in range(2_000)] + [made_up_text(5)]
     for text in texts:
         expected = np.asarray(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -290,6 +290,21 @@ def test_line_model_learns_from_long_documents(spark, no_docs):
     assert quality.judge_documents(no_docs, quality.train_line_model(no_docs, labels)).count() == 0
 
 
+def test_line_model_finds_boilerplate_around_a_text(spark, sf001):
+    """Lines of labelled documents, put together: both states are found, and the share of words says how much of each."""
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.train_line_model(docs, labels.where("doc_id % 3 > 0"))
+    held = docs.join(labels, "doc_id").where("doc_id % 3 = 0 and text like '%\n%'").orderBy("doc_id").collect()
+    good, bad = ([r.text for r in held if r.quality == q] for q in (1, 0))
+    mixed = [(i, f"{g}\n{b}") for i, (g, b) in enumerate(zip(good, bad))]
+    judged = quality.judge_documents(spark.createDataFrame(mixed, "doc_id long, text string"), model).collect()
+    both = [r for r in judged if 0 < r.content_share < 1]
+    assert len(judged) > 10 and len(both) >= 0.5 * len(judged)
+    blank = quality.train_line_model(docs, labels.limit(0))
+    kept = quality.judge_documents(docs.limit(50), blank).where("kept = base_failed")
+    assert kept.count() == 0
+
+
 def test_viterbi_finds_the_best_path():
     r = np.random.default_rng(3)
     x = [(r.normal(size=(6, 3)), r.integers(0, 2, 6)) for _ in range(40)]
