@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from shelfsight.jobs import backtest, exchange, ledger, model, monitoring, panel, requests, split
+from shelfsight.jobs import backtest, exchange, ledger, model, monitoring, orders, panel, requests, split
 from shelfsight.session import build_session
 
 JOBS = {
@@ -70,6 +70,7 @@ JOBS = {
     "score_requests_stream": model.score_requests_stream,
     "explain_latest_scores": model.explain_latest_scores,
     "score_completed_requests": model.score_completed_requests,
+    "replenishment_orders": orders.replenishment_orders,
     # watching the model
     "walk_forward_backtest": monitoring.walk_forward_backtest,
     "feature_drift_by_month": monitoring.feature_drift_by_month,

@@ -27,9 +27,18 @@ def build_features(df: DataFrame, keys=SERIES_KEYS, date_col: str = DATE_COL,
                    store_rows: int | None = None) -> DataFrame:
     """Append the 15 derived features to a panel with parsed dates, then fill.
 
-    Cover is computed before the fill, so a missing mean gives -1 cover rather
-    than a cover of -1 sales.  Every NULL, NaN or infinite numeric value,
-    input columns included, ends as -1.
+    Every NULL, NaN or infinite numeric value, input columns included, ends as -1.
+    """
+    derived = series_features(df, keys, date_col, lags, windows)
+    return fill_sentinel(add_group_means(derived, keys, "sales", date_col, store_rows))
+
+
+def series_features(df: DataFrame, keys=SERIES_KEYS, date_col: str = DATE_COL,
+                    lags=DEFAULT_LAGS, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Append the features that depend on a row's date and its series' earlier rows.
+
+    Cover is computed before any fill, so a missing mean gives -1 cover rather
+    than a cover of -1 sales.
     """
     base = df.columns
     calendar = [day_of_week(date_col).alias("dayofweek"), month_of(date_col).alias("month"),
@@ -41,8 +50,7 @@ def build_features(df: DataFrame, keys=SERIES_KEYS, date_col: str = DATE_COL,
         cover = days_of_cover(clean_value(derived, "stock_on_hand"), F.col(mean7))
     else:
         cover = F.lit(-1.0)
-    with_cover = derived.withColumn("days_of_cover", cover)
-    return fill_sentinel(add_group_means(with_cover, keys, "sales", date_col, store_rows))
+    return derived.withColumn("days_of_cover", cover)
 
 
 def label_and_features(panel: DataFrame, horizon: int = DEFAULT_HORIZON, keys=SERIES_KEYS,

@@ -11,6 +11,7 @@ from shelfsight.jobs.ledger import demand_feed_cover
 from shelfsight.operators.labels import FORWARD, rolling_min_stock, stockout_label
 from shelfsight.operators.ledger import reorder_flag, stock_ledger
 from shelfsight.operators.metrics import approx_roc_auc, confusion_counts, metrics_report, with_rates
+from shelfsight.operators.orders import orders_for, with_supplier
 from shelfsight.operators.panel import number_by_series
 from shelfsight.operators.quality import stock_flow_breaks, stockout_episodes
 from shelfsight.operators.requests import align_features, parse_requests
@@ -200,3 +201,14 @@ def test_request_defaults_and_reasons(spark):
     assert got[3].valid and (got[3].store_id, got[3].item_id) == (7, 2)
     assert got[10].valid and got[10].price == 4.5
     assert got[1].store_id is None and got[1].date is None
+
+
+def test_orders(spark):
+    last = dt.date(2024, 5, 10)
+    rows = [(1, 1, last, 1.3), (1, 2, dt.date(2024, 5, 3), 2.0), (1, 3, dt.date(2024, 5, 2), 2.0), (1, 4, last, -1.0),
+            (1, 5, last, None)]
+    series = spark.createDataFrame(rows, "store_id long, item_id long, date date, base double")
+    master = spark.createDataFrame([(1, 1, "SUP-1"), (1, 1, "SUP-1"), (1, 3, "SUP-2")],
+                                   "store_id long, item_id long, supplier_ref string")
+    got = with_supplier(orders_for(series, "stock", "base", F.lit(last)), master).orderBy("item_id").collect()
+    assert [tuple(r) for r in got] == [("stock", 1, 1, last, "SUP-1", 19.0), ("stock", 1, 2, dt.date(2024, 5, 3), None, 30.0)]
