@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsight.llm.hot_keys import join_copies
+from shelfsight.llm.storage import save
+
 # Fields of a record's header line by the version that the file declares.
 ARC_FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
@@ -181,7 +184,8 @@ def read_warc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
 
     Returns ``key``, ``payload_bytes`` and ``payload_digest`` of the full
     payload, ``record_type`` and ``refers_to``, the key of the response that a
-    revisit names.  Payloads that don't match their digest stop the job.
+    revisit names, null where no file holds it.  Payloads that don't match their
+    digest stop the job.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -201,8 +205,12 @@ def read_warc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
                 yield out.astype({"key": "Int64"})
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    records = files.mapInPandas(read, "key long, payload_bytes long, payload_digest string, "
-                                      "record_type string, record_id string, original string")
-    responses = (records.where("record_type = 'response'")
-                 .select(F.col("record_id").alias("original"), F.col("key").alias("refers_to")))
-    return records.join(responses, "original", "left").drop("original", "record_id")
+    records = save(files.mapInPandas(read, "key long, payload_bytes long, payload_digest string, "
+                                           "record_type string, record_id string, original string"), "warc-records")
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type <> 'response'")
+    # Only revisits need the join, and one response may have very many.
+    cited = revisits.groupBy("original").agg(F.count(F.lit(1)).alias("copies")).join(
+        responses.select(F.col("record_id").alias("original"), F.col("key").alias("refers_to")), "original", "left")
+    found = join_copies(revisits, save(cited, "revisited"), "original")
+    return (responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(found)
+            .drop("original", "record_id"))
