@@ -7,6 +7,9 @@ a lost executor never costs a finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +23,37 @@ from shelfsight.llm.storage import save
 from shelfsight.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Rows that Spark hands to Python at once.  Its default suits numbers, not whole
+# texts: each worker and the JVM beside it hold several copies of a batch.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` with the session's batches cut to ``BATCH_ROWS``, unless they are smaller.
+
+    A stage's result is worked out after it returns, so the setting stays.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+            spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
 
 
+@in_small_batches
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, null and empty texts among them.
+
+    Rows without a doc_id are judged too; they only can't train the line model.
+    """
     model = train_line_model(docs, read_table(spark, tables_dir, "labels"))
     return judge_documents(docs, model).where("kept").select(*COLUMNS)
 
 
+@in_small_batches
 def line_deduplication(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out repeated passages.  A document goes only where this leaves it without words."""
     return (drop_repeated_lines(docs)
@@ -36,6 +62,7 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
                         "if(n_removed = 0, n_chars, cast(length(text) as bigint)) as n_chars"))
 
 
+@in_small_batches
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones: that with the smallest doc_id.
 
@@ -46,12 +73,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that the largest sources and languages give way a little."""
+    """Sample documents so that the largest sources and languages give way a little.
+
+    A null source or language is a value like any other.
+    """
     return mix_documents(save(with_topic_and_weight(docs), "documents-to-mix"), MIXTURE).select(*COLUMNS)
 
 
+@in_small_batches
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every remaining document in sequences of 2,048 tokens."""
+    """Place every remaining document in sequences of 2,048 tokens.
+
+    A null or empty text still has its closing token; an empty table gives no rows.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
