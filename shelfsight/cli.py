@@ -48,6 +48,8 @@ JOBS = {
     "ledger_balance_check": ledger.ledger_balance_check,
     "top_lost_demand_series": ledger.top_lost_demand_series, "holiday_flag": ledger.holiday_flag,
     "demand_feed_cover": ledger.demand_feed_cover,
+    "replay_reorder_rule": ledger.replay_reorder_rule,
+    "lost_revenue_by_store_month": ledger.lost_revenue_by_store_month,
     # back-test metrics
     "threshold_decision": backtest.threshold_decision, "roc_auc": backtest.roc_auc,
     "approx_roc_auc": backtest.approx_roc_auc, "average_precision": backtest.average_precision,
@@ -75,6 +77,8 @@ JOBS = {
     "walk_forward_backtest": monitoring.walk_forward_backtest,
     "feature_drift_by_month": monitoring.feature_drift_by_month,
     "served_score_quality": monitoring.served_score_quality,
+    "request_feature_skew": monitoring.request_feature_skew,
+    "retrain_with_gate": model.retrain_with_gate,
     # CSV exchange
     "panel_csv_export": exchange.panel_csv_export,
 }

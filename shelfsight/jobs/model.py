@@ -21,6 +21,7 @@ from shelfsight.plans import model as M
 from shelfsight.plans import training as T
 from shelfsight.plans.explain import explain_scores, leaf_games
 from shelfsight.plans.features import build_feature_table
+from shelfsight.plans.retrain import retrain_and_compare
 from shelfsight.plans.scoring import RESPONSE_COLUMNS, complete_requests, score_requests, score_rows
 from shelfsight.schema import DEFAULT_HORIZON, FEATURES
 from shelfsight.session import content_tag
@@ -103,6 +104,13 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.drop("split") if "split" in report.columns else report
 
 
+def retrain_with_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the saved model on newer days; the better one on the latest days is written to serve."""
+    model, _ = saved_model(spark, tables_dir)
+    return retrain_and_compare(spark, model, saved_feature_table(spark, tables_dir),
+                               out_dir(spark, tables_dir, "serving_model"))
+
+
 def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation rows scored by the classifier fitted on the training rows."""
     train_stockout_model(spark, tables_dir)
