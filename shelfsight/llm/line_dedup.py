@@ -64,7 +64,7 @@ def _windows(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
     line, first, last = np.arange(len(begin)), np.searchsorted(text, text), np.searchsorted(text, text, side="right")
     whole = np.flatnonzero((line + width <= last) | (line == first))
     a, b = begin[whole], np.append(begin, len(words))[np.minimum(line + width, last)[whole]]
-    power, inverse = power_tables(len(data))
+    power, inverse = power_tables(len(words) + 1)
     runs = []
     for values in (words, mix(words)):
         total = np.append(np.uint64(0), np.cumsum(values * power[:len(words)], dtype=np.uint64))

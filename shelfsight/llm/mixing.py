@@ -95,15 +95,15 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame | float], seed:
     """Sample ``docs`` so that its ``weight`` follows the target shares.
 
     ``targets`` maps a column to a table of shares (the column and ``target``)
-    or to the power for ``tempered``.  Adds ``probability``, the calibrated
-    chance of each row.  As many documents stay as the targets allow: rare
+    or to the power for ``tempered``.  Adds ``probability`` (or replaces it), the
+    calibrated chance of each row.  As many documents stay as the targets allow: rare
     combinations stay whole, and what they lack of their targets is at most
     ``SHORTFALL`` of the sample.  The draw is a hash of doc_id, text and
     ``seed``: a rerun keeps the same rows, and repeated rows share their fate.  Null column values are a group of their own; a null weight
     counts as 0, and a combination without any weight is kept.  An empty table gives an empty result.
     """
     columns = list(targets)
-    weighted = docs.withColumn("weight", F.coalesce("weight", F.lit(0)))
+    weighted = docs.drop("probability").withColumn("weight", F.coalesce("weight", F.lit(0)))
     cells = save(weighted.groupBy(*columns).agg(F.sum("weight").cast("double").alias("weight"))
                  .where("weight > 0"), "mixture")
     tables = {c: tempered(cells, c, t) if isinstance(t, (int, float)) else t for c, t in targets.items()}

@@ -40,8 +40,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cuts of ``data`` after white space, at most ``CHUNK_BYTES`` apart unless a word is longer."""
+    begin = 0
+    while begin < len(data):
+        end = begin + CHUNK_BYTES
+        if end < len(data):
+            blanks = np.flatnonzero(_SPACE[data[begin:end]])
+            if len(blanks):
+                end = begin + int(blanks[-1]) + 1
+            else:
+                blank = _SPACE[data[end:]]
+                end += int(blank.argmax()) + 1 if blank.any() else len(blank)
+        yield begin, min(end, len(data))
+        begin = end
+
+
 def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of ``data`` (UTF-8 bytes) starts, and its hash."""
+    """Where each word of ``data`` (UTF-8 bytes) starts, and its hash.
+
+    A long text is hashed piece by piece, so the tables of powers stay small.
+    """
+    found = [(begin, *_hashed_piece(data[begin:end])) for begin, end in _pieces(data)]
+    if len(found) == 1:
+        return found[0][1:]
+    return (np.concatenate([np.empty(0, np.int64), *[begin + starts for begin, starts, _ in found]]),
+            np.concatenate([np.empty(0, np.uint64), *[words for _, _, words in found]]))
+
+
+def _hashed_piece(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blank = _SPACE[data]
     starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
     if not len(starts):
