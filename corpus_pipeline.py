@@ -20,6 +20,7 @@ from shelfsight.llm.packing import pack_documents
 from shelfsight.llm.quality import judge_documents, train_line_model
 from shelfsight.llm.similar_documents import similar_documents
 from shelfsight.llm.storage import save
+from shelfsight.operators.joins import attach
 from shelfsight.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -66,10 +67,19 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones: that with the smallest doc_id.
 
-    Documents without a doc_id are in no group and stay.
+    Documents without a doc_id are in no group and stay.  Different texts with the
+    same doc_id are documents of their own, and one row of equal ones stays.
     """
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    repeated = save(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+                    .where("rows > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
+    rows = docs.withColumn("row_id", F.col("doc_id"))
+    if not repeated.isEmpty():
+        own = attach(docs, repeated, ["doc_id"], "inner").drop("repeated").dropDuplicates(["doc_id", "text"])
+        others = attach(rows, repeated, ["doc_id"], "left_anti")
+        rows = save(others.unionByName(own.withColumn("row_id", F.xxhash64("doc_id", "text"))), "single-rows")
+    found = similar_documents(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(copies, "row_id", "left_anti").select(*COLUMNS)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
