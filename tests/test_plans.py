@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from shelfsight.operators.panel import panel_rows_by_series
+from shelfsight.operators.series import lag_columns
 from shelfsight.plans.features import build_feature_table
 from shelfsight.sources.tables import read_panel
 
@@ -18,3 +20,8 @@ def test_feature_plan_is_jvm_only_and_shares_the_series_shuffle(spark, sf0001):
                         and "date" not in line]
     assert len(series_exchanges) == 1, plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_series_windows_over_the_panel_shuffle_it_once(spark, sf0001):
+    rows = panel_rows_by_series(read_panel(spark, sf0001))
+    assert plan_text(rows.select("*", *lag_columns(rows))).count("Exchange hashpartitioning") == 1
