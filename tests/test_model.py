@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsight.operators.metrics import ranking_metrics
+from shelfsight.operators.metrics import exact_roc_auc, ranking_metrics
 from shelfsight.plans import model as M
 from shelfsight.plans.features import build_feature_table
 from shelfsight.plans.training import with_split
@@ -75,3 +75,28 @@ def test_model_beats_the_cover_score(spark, splits):
     model_auc = ranking_metrics(scored, score="probability", threshold=None).first().roc_auc
     cover_auc = ranking_metrics(scored, score="cover_score", threshold=None).first().roc_auc
     assert model_auc >= cover_auc - 0.01
+
+
+def test_scores_of_every_round_need_no_shuffle_and_equal_the_cut_model(spark, splits):
+    train, valid = splits
+    model = M.make_pipeline(FEATURES, 6).fit(train)
+    trees = M.leaf_values(spark, M.gbt_stage(model), os.path.join(tempfile.mkdtemp(prefix="shelfsight-trees-"), "trees"))
+    stored = os.path.join(tempfile.mkdtemp(prefix="shelfsight-valid-"), "rows")
+    valid.write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    margins = M.round_margins(model, trees, rows, IDS, [2, 6])
+    assert "Exchange" not in margins._jdf.queryExecution().executedPlan().toString()
+    assert margins.count() == 2 * rows.count()
+    for kept in (2, 6):
+        scored = M.probability(M.first_rounds(model, kept), rows)
+        both = scored.join(margins.where(F.col("round") == kept).drop("label"), IDS)
+        assert both.agg(F.max(F.abs(F.col("probability") - 1 / (1 + F.exp(-2 * F.col("margin")))))).first()[0] < 1e-12
+
+
+def test_area_alone_equals_the_one_of_the_full_report(spark):
+    rows = [(g, (i * 37 % 50) / 50, int(i % 7 < 2 and g < 2)) for g in range(3) for i in range(300)]
+    table = spark.createDataFrame(rows, "g int, p double, label int")
+    expected = {r.g: r.roc_auc for r in ranking_metrics(table, groups=["g"], threshold=None).collect()}
+    got = {r.g: r.roc_auc for r in exact_roc_auc(table, groups=["g"]).collect()}
+    assert got.keys() == expected.keys() and got[2] is None and expected[2] is None
+    assert all(got[g] == pytest.approx(expected[g], abs=1e-12) for g in (0, 1))
