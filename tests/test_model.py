@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,23 @@ def test_area_alone_equals_the_one_of_the_full_report(spark):
     got = {r.g: r.roc_auc for r in exact_roc_auc(table, groups=["g"]).collect()}
     assert got.keys() == expected.keys() and got[2] is None and expected[2] is None
     assert all(got[g] == pytest.approx(expected[g], abs=1e-12) for g in (0, 1))
+
+
+def test_leaf_sets_score_like_steps_from_split_to_split():
+    rng = np.random.default_rng(5)
+    feature, threshold = np.append(0, rng.integers(0, 4, 40)), np.append(np.inf, rng.integers(0, 9, 40) / 2)
+    for leaves in (2, 8, 32):
+        trees = M.Trees(feature, threshold, rng.integers(0, 41, (7, leaves)), rng.normal(size=(7, leaves)))
+        rows = pd.DataFrame(rng.integers(-1, 11, (5_000, 4)) / 2)
+        by_steps = np.cumsum(trees._by_steps(rows.to_numpy().T), axis=1)
+        assert np.array_equal(np.concatenate(list(trees.margins(rows))), by_steps)
+
+
+def test_exact_areas_send_no_row_per_scored_row(spark, splits):
+    train, valid = splits
+    model = M.make_pipeline(FEATURES, 6).fit(train)
+    trees = M.leaf_values(spark, M.gbt_stage(model), os.path.join(tempfile.mkdtemp(prefix="shelfsight-trees-"), "trees"))
+    expected = {r["round"]: r.auc for r in M.auc_by_round(M.round_margins(model, trees, valid, IDS)).collect()}
+    areas = M.exact_aucs(model, trees, valid, [2, 6])
+    assert "ArrowEvalPython" not in areas._jdf.queryExecution().executedPlan().toString()
+    assert {r["round"]: r.auc for r in areas.collect()} == pytest.approx({r: expected[r] for r in (2, 6)}, abs=1e-12)
