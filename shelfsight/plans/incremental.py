@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import attach
 from shelfsight.operators.labels import stockout_label
-from shelfsight.operators.panel import fill_sentinel, panel_rows
+from shelfsight.operators.panel import fill_sentinel, panel_rows, panel_rows_by_series
 from shelfsight.operators.series import clean_value
 from shelfsight.plans.features import series_features
 from shelfsight.schema import DATE_COL, DEFAULT_HORIZON, DEFAULT_WINDOWS, PANEL_COLUMNS, SERIES_KEYS
@@ -29,21 +29,25 @@ def _computed(panel: DataFrame, horizon: int) -> DataFrame:
     return series_features(stockout_label(panel.select(*PANEL_COLUMNS), horizon)).withColumn("first_day", F.trunc(DATE_COL, "month"))
 
 
-def _write(rows: DataFrame, folder: str) -> None:
-    """Replace the months that ``rows`` holds, each as a whole, and their sums."""
-    def replace(df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("first_day").parquet(f"{folder}/{name}"))
+def _replace(df: DataFrame, path: str) -> None:
+    """Replace the months that ``df`` holds, each as a whole."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("first_day").parquet(path)
 
+
+def _sums(rows: DataFrame) -> DataFrame:
+    """Days, sales and days with known sales of each series and month."""
     sales = clean_value(rows, "sales")
-    replace(rows, "rows")
-    replace(rows.groupBy("first_day", *KEYS).agg(F.count(F.lit(1)).alias("days"), F.sum(sales).alias("total"),
-                                             F.count(sales).alias("known")), "sales")
+    return rows.groupBy("first_day", *KEYS).agg(F.count(F.lit(1)).alias("days"), F.sum(sales).alias("total"),
+                                               F.count(sales).alias("known"))
 
 
 def create_feature_table(raw_panel: DataFrame, folder: str, horizon: int = DEFAULT_HORIZON) -> None:
-    """Write the feature table of a panel to ``folder``, ready for ``update_feature_table``."""
-    _write(_computed(panel_rows(raw_panel.select(*PANEL_COLUMNS)), horizon), folder)
+    """Write the feature table of a panel to ``folder``, ready for ``update_feature_table``.
+
+    The sums come from the written rows, so the features are computed once.
+    """
+    _replace(_computed(panel_rows_by_series(raw_panel.select(*PANEL_COLUMNS)), horizon), f"{folder}/rows")
+    _replace(_sums(raw_panel.sparkSession.read.parquet(f"{folder}/rows")), f"{folder}/sales")
 
 
 def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,4 +105,6 @@ def update_feature_table(spark: SparkSession, delivery: DataFrame, folder: str,
     months = [r["first_day"] for r in fresh.select("first_day").distinct().collect()]
     untouched = stored.where(F.col("first_day").isin(months)).join(fresh.select(*KEYS, DATE_COL), [*KEYS, DATE_COL], "left_anti")
     untouched.unionByName(fresh).select(*stored.columns).write.mode("overwrite").parquet(f"{staging}/months")
-    _write(spark.read.parquet(f"{staging}/months"), folder)
+    complete = spark.read.parquet(f"{staging}/months")
+    _replace(complete, f"{folder}/rows")
+    _replace(_sums(complete), f"{folder}/sales")

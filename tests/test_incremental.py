@@ -48,3 +48,16 @@ def test_a_new_day_leaves_earlier_months_as_they_are(spark, rows):
     update_feature_table(spark, rows.where("date = '2024-11-20'"), f"{folder}/table", f"{folder}/staging")
     changed = before - files()
     assert changed and all("first_day=2024-1" in f for f in changed) and len(before) > len(changed)
+
+
+def test_creating_the_table_computes_its_rows_once(spark, rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(sales):
+        seen.add(1)
+        return sales
+
+    few = rows.where("date < '2023-03-01'")
+    create_feature_table(few.withColumn("sales", counted("sales")), tempfile.mkdtemp(prefix="shelfsight-once-"))
+    assert seen.value == few.count()
