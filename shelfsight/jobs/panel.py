@@ -12,7 +12,7 @@ from shelfsight.operators import labels as L
 from shelfsight.operators import panel as P
 from shelfsight.operators import quality as Q
 from shelfsight.operators.aggregates import store_item_means, store_means
-from shelfsight.operators.series import clean_value, is_last_row, lag_columns, rolling_columns, series_window
+from shelfsight.operators.series import clean_value, is_last_row, lag_columns, rolling_features, series_window
 from shelfsight.operators.split import APPROX_ACCURACY
 from shelfsight.plans import features as FT
 from shelfsight.schema import DATE_COL, PANEL_COLUMNS, SENTINEL
@@ -45,8 +45,7 @@ def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _rolling(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     rows = panel(spark, tables_dir, [*ROW_KEY, "sales"])
-    cols = [c for c in rolling_columns(rows)]
-    out = rows.select(*ROW_KEY, *cols)
+    out = rolling_features(rows)
     return out.select(*ROW_KEY, *[c for c in out.columns if c.startswith(f"sales_{kind}_")])
 
 

@@ -25,3 +25,10 @@ def test_feature_plan_is_jvm_only_and_shares_the_series_shuffle(spark, sf0001):
 def test_series_windows_over_the_panel_shuffle_it_once(spark, sf0001):
     rows = panel_rows_by_series(read_panel(spark, sf0001))
     assert plan_text(rows.select("*", *lag_columns(rows))).count("Exchange hashpartitioning") == 1
+
+
+def test_the_feature_table_deals_whole_rows_once(spark, sf0001):
+    plan = plan_text(build_feature_table(read_panel(spark, sf0001)))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in dealt if "price" in line], plan
+    assert plan.count("min(_next_stock") == 1
