@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfsight.operators.aggregates import store_item_means
 from shelfsight.operators.panel import panel_rows_by_series
 from shelfsight.operators.series import lag_columns
 from shelfsight.plans.features import build_feature_table
@@ -32,3 +33,10 @@ def test_the_feature_table_deals_whole_rows_once(spark, sf0001):
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not [line for line in dealt if "price" in line], plan
     assert plan.count("min(_next_stock") == 1
+
+
+def test_series_means_keep_no_dates_beyond_the_removal_of_repeats(spark, sf0001):
+    rows = panel_rows_by_series(read_panel(spark, sf0001).select("store_id", "item_id", "date", "sales"))
+    plans = plan_text(rows), plan_text(store_item_means(rows))
+    by_date = [sum("HashAggregate(keys=" in x and "date" in x.split("]")[0] for x in p.splitlines()) for p in plans]
+    assert by_date[0] == by_date[1] > 0, plans
