@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shelfsight.operators.aggregates import store_item_means
-from shelfsight.operators.panel import panel_rows_by_series
+from shelfsight.operators.panel import panel_rows_by_series, sort_by_series
 from shelfsight.operators.series import lag_columns
 from shelfsight.plans.features import build_feature_table
 from shelfsight.sources.tables import read_panel
@@ -40,3 +40,8 @@ def test_series_means_keep_no_dates_beyond_the_removal_of_repeats(spark, sf0001)
     plans = plan_text(rows), plan_text(store_item_means(rows))
     by_date = [sum("HashAggregate(keys=" in x and "date" in x.split("]")[0] for x in p.splitlines()) for p in plans]
     assert by_date[0] == by_date[1] > 0, plans
+
+
+def test_sorting_by_series_deals_whole_rows_once(spark, sf0001):
+    plan = plan_text(sort_by_series(read_panel(spark, sf0001)))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning(store_id" not in plan, plan
